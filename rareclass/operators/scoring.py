@@ -57,6 +57,11 @@ def combine(kind: str, tree_values: Sequence[Column], bias: float = 0.0) -> Colu
         for v in tree_values[1:]:
             total = total + v
         return total / F.lit(float(len(tree_values)))
+    if kind == "sum":
+        total = tree_values[0]
+        for v in tree_values[1:]:
+            total = total + v
+        return total
     if kind == "boost":
         margin = F.lit(float(bias))
         for v in tree_values:
@@ -126,6 +131,8 @@ def score_batches(df: DataFrame, models: Sequence[TreeModel], keep: Sequence[str
                     s = vals[0]
                 elif m.kind == "forest":
                     s = np.mean(vals, axis=0)
+                elif m.kind == "sum":
+                    s = np.sum(vals, axis=0)
                 else:
                     s = 1.0 / (1.0 + np.exp(-(m.bias + np.sum(vals, axis=0))))
                 out[f"score_{m.name}"] = s

@@ -209,3 +209,47 @@ SELECT feature, CAST(-1 AS INTEGER), CAST(NULL AS DOUBLE), count(*) FROM v WHERE
 def quantile_bins_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantile bins with approximate edges and exact counts."""
     return profile.quantile_bins_approx(tables.labelled_tickets(spark, data_dir))
+
+
+def ingest_export_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed sales from the raw export lines, written with the quarantine;
+    a rerun commits a new version, so reading never sees doubles."""
+    from rareclass.sources.export_lines import ingest
+    from rareclass.sources.versioned import read_latest, write_version
+
+    out = (out_dir or run_dir(spark, "ingest_export_lines")).rstrip("/")
+    sales, quarantine = ingest(tables.read_table(spark, data_dir, "export_lines"))
+    write_version(sales, f"{out}/sales")
+    write_version(quarantine, f"{out}/quarantine")
+    return read_latest(spark, f"{out}/sales")
+
+
+def _ingest_sql() -> str:
+    from rareclass.sources.export_lines import DOUBLE_FIELDS, FIELDS, HEADER, INTEGER_FIELDS, OUTPUT_COLUMNS
+
+    def fld(i):
+        raw = f"parts[{i + 1}]"
+        return f"CASE WHEN {raw} IN ('NA', 'NaN', '') THEN NULL ELSE {raw} END"
+
+    typed, bad = [], []
+    for i, f in enumerate(FIELDS):
+        v = fld(i)
+        if f in INTEGER_FIELDS:
+            t = {"bigint": "BIGINT", "int": "INTEGER"}[INTEGER_FIELDS[f]]
+            typed.append(f"TRY_CAST({v} AS {t}) AS {f}")
+            bad.append(f"({v} IS NOT NULL AND (TRY_CAST({v} AS {t}) IS NULL OR NOT regexp_full_match({v}, "
+                       f"'[+-]?[0-9]+')))")
+        elif f in DOUBLE_FIELDS:
+            typed.append(f"TRY_CAST({v} AS DOUBLE) AS {f}")
+            bad.append(f"({v} IS NOT NULL AND TRY_CAST({v} AS DOUBLE) IS NULL)")
+        else:
+            typed.append(f"{v} AS {f}")
+    return f"""
+WITH l AS (SELECT line_id, file_name, line_no, regexp_replace(line, '\\r$', '') AS t FROM export_lines),
+b AS (SELECT *, string_split(t, ';') AS parts FROM l WHERE t <> '{HEADER}' AND t <> ''),
+g AS (SELECT *, {', '.join(typed)} FROM b WHERE len(parts) = {len(FIELDS)} AND NOT ({' OR '.join(bad)})),
+f AS (SELECT *, row_number() OVER (PARTITION BY t ORDER BY line_id) AS rn FROM g)
+SELECT {', '.join(OUTPUT_COLUMNS)} FROM f WHERE rn = 1"""
+
+
+INGEST_EXPORT_LINES_SQL = _ingest_sql()

@@ -5,8 +5,10 @@ left_id, right_id, feature, threshold, categories, missing_left, value,
 n_rows, impurity, gain, bias)``.  At a split exactly one of ``threshold``
 (a value ``<= threshold`` goes left) and ``categories`` (a value equal to one
 element goes left) is set; ``missing_left`` sends nulls.  ``kind`` is
-``tree`` (leaf value is the positive share), ``forest`` (mean of its trees)
-or ``boost`` (logistic of ``bias`` plus the sum of leaf margins).
+``tree`` (leaf value is the positive share), ``forest`` (mean of its trees),
+``boost`` (logistic of ``bias`` plus the sum of leaf margins) or ``sum``
+(the sum of leaf values, as a weighted vote whose weights are folded into
+the leaves).
 
 A model is a set of parameters, not data: its node rows are brought to the
 driver only after their count is checked against :data:`MAX_MODEL_NODES`.
