@@ -285,3 +285,10 @@ UNION ALL SELECT 'run_tree_a', 'metric', 'precision', precision, NULL FROM m
 UNION ALL SELECT 'run_tree_a', 'metric', 'recall', recall, NULL FROM m
 UNION ALL SELECT 'run_tree_a', 'metric', 'specificity', specificity, NULL FROM m
 UNION ALL SELECT 'run_tree_a', 'metric', 'f1', f1, NULL FROM m"""
+
+
+def goss_sample(spark: SparkSession, data_dir: str, top_rate: float = 0.8, other_rate: float = 0.2,
+                seed: int = 0) -> DataFrame:
+    """One-side sampling by the gradient g = p - fraud of tree_a's score."""
+    s = scored_labelled(spark, data_dir).withColumn("g", F.col("score") - F.col(LABEL))
+    return sampling.goss_sample(s, "g", KEY, top_rate, other_rate, seed).select(KEY, LABEL, "g", "weight")
