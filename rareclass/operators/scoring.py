@@ -25,16 +25,25 @@ EXPRESSION_NODE_LIMIT = 4000
 
 
 def _goes_left(n: Node) -> Column:
+    if n.feature is None:
+        # a split without a feature sees only missing values
+        return F.lit(bool(n.missing_left))
     x = F.col(n.feature)
     if n.categories is not None:
         cond = x.cast("string").isin(list(n.categories)) if n.categories else F.lit(False)
-    else:
+    elif n.threshold is not None:
         cond = x.cast("double") <= F.lit(float(n.threshold))
+    else:
+        # a split with neither a threshold nor categories sends every value right
+        cond = F.lit(False)
     return F.when(x.isNull(), F.lit(bool(n.missing_left))).otherwise(cond)
 
 
 def tree_expression(tree: dict[int, Node], root: int = 0) -> Column:
-    """Leaf value reached from ``root`` as a nested CASE expression."""
+    """Leaf value reached from ``root`` as a nested CASE expression; a
+    branch to a node the tree does not hold gives no value."""
+    if root is None or root not in tree:
+        return F.lit(None).cast("double")
     n = tree[root]
     if n.is_leaf:
         return F.lit(float(n.value) if n.value is not None else None).cast("double")
@@ -43,6 +52,8 @@ def tree_expression(tree: dict[int, Node], root: int = 0) -> Column:
 
 def leaf_expression(tree: dict[int, Node], root: int = 0) -> Column:
     """Leaf node id reached from ``root``."""
+    if root is None or root not in tree:
+        return F.lit(None).cast("int")
     n = tree[root]
     if n.is_leaf:
         return F.lit(int(n.node_id))
@@ -53,10 +64,12 @@ def combine(kind: str, tree_values: Sequence[Column], bias: float = 0.0) -> Colu
     if kind == "tree":
         return tree_values[0]
     if kind == "forest":
-        total = tree_values[0]
-        for v in tree_values[1:]:
-            total = total + v
-        return total / F.lit(float(len(tree_values)))
+        # mean over the trees that give a value (a leaf without a value is skipped)
+        total, count = F.lit(0.0), F.lit(0)
+        for v in tree_values:
+            total = total + F.coalesce(v, F.lit(0.0))
+            count = count + F.when(v.isNotNull(), 1).otherwise(0)
+        return F.when(count > 0, total / count)
     if kind == "sum":
         total = tree_values[0]
         for v in tree_values[1:]:
@@ -65,7 +78,7 @@ def combine(kind: str, tree_values: Sequence[Column], bias: float = 0.0) -> Colu
     if kind == "boost":
         margin = F.lit(float(bias))
         for v in tree_values:
-            margin = margin + v
+            margin = margin + F.coalesce(v, F.lit(0.0))
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
     raise ValueError(f"unknown model kind {kind}")
 
@@ -90,22 +103,34 @@ def _walk_numpy(tree: dict[int, Node], cols: dict[str, pd.Series]) -> np.ndarray
     pending = np.ones(n_rows, dtype=bool)
     while pending.any():
         for nid in np.unique(cur[pending]):
-            node = tree[int(nid)]
             mask = pending & (cur == nid)
+            node = tree.get(int(nid))
+            if node is None:
+                out[mask] = np.nan
+                pending &= ~mask
+                continue
             if node.is_leaf:
                 out[mask] = np.nan if node.value is None else node.value
                 pending &= ~mask
                 continue
+            if node.feature is None:
+                nxt = node.left if node.missing_left else node.right
+                cur[mask] = -1 if nxt is None else nxt
+                continue
             s = cols[node.feature]
             isnull = s.isna().to_numpy()
             if node.categories is not None:
                 left = s.astype("string").isin(node.categories).fillna(False).to_numpy(dtype=bool)
+            elif node.threshold is None:
+                left = np.zeros(len(s), dtype=bool)
             else:
                 vals = pd.to_numeric(s, errors="coerce").to_numpy(dtype=float, na_value=np.nan)
                 with np.errstate(invalid="ignore"):
                     left = vals <= node.threshold
             go_left = np.where(isnull, node.missing_left, left)
-            cur[mask] = np.where(go_left[mask], node.left, node.right)
+            lid = -1 if node.left is None else node.left
+            rid = -1 if node.right is None else node.right
+            cur[mask] = np.where(go_left[mask], lid, rid)
     return out
 
 
@@ -130,11 +155,12 @@ def score_batches(df: DataFrame, models: Sequence[TreeModel], keep: Sequence[str
                 if m.kind == "tree":
                     s = vals[0]
                 elif m.kind == "forest":
-                    s = np.mean(vals, axis=0)
+                    with np.errstate(all="ignore"):
+                        s = np.nanmean(vals, axis=0)
                 elif m.kind == "sum":
                     s = np.sum(vals, axis=0)
                 else:
-                    s = 1.0 / (1.0 + np.exp(-(m.bias + np.sum(vals, axis=0))))
+                    s = 1.0 / (1.0 + np.exp(-(m.bias + np.nansum(vals, axis=0))))
                 out[f"score_{m.name}"] = s
             yield out
 

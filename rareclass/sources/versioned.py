@@ -11,12 +11,14 @@ the markers never mix with the rows.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def new_attempt() -> str:
@@ -34,8 +36,11 @@ def write_version(df: DataFrame, path: str, keys: dict[str, object] | None = Non
         out = out.withColumn(k, F.lit(v))
     out = out.withColumn("_attempt", F.lit(attempt))
     out.write.mode("append").partitionBy(*keys, "_attempt").parquet(path)
-    marker_cols = ", ".join([f"{k} string" for k in keys] + ["_attempt string"])
-    spark.createDataFrame([tuple(str(v) for v in keys.values()) + (attempt,)], marker_cols) \
+    # the schema travels with the marker so that an empty attempt still reads back
+    schema = out.select(*[c for c in out.columns if c not in keys and c != "_attempt"],
+                        *[F.col(k).cast("string") for k in keys], "_attempt").schema.json()
+    marker_cols = ", ".join([f"{k} string" for k in keys] + ["_attempt string", "_schema string"])
+    spark.createDataFrame([tuple(str(v) for v in keys.values()) + (attempt, schema)], marker_cols) \
         .coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/_commits")
     return attempt
 
@@ -45,7 +50,9 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> Dat
     commits = spark.read.parquet(f"{path.rstrip('/')}/_commits")
     latest = commits.groupBy(*keys).agg(F.max("_attempt").alias("_attempt")) if keys else commits.agg(
         F.max("_attempt").alias("_attempt"))
-    data = spark.read.parquet(path)
+    newest = commits.orderBy(F.desc("_attempt")).select("_schema").limit(1).collect()
+    schema = StructType.fromJson(json.loads(newest[0]["_schema"]))
+    data = spark.read.schema(schema).parquet(path)
     for k in keys:
         data = data.withColumn(k, F.col(k).cast("string"))
     return data.join(F.broadcast(latest), [*keys, "_attempt"], "left_semi").drop("_attempt")
