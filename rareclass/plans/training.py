@@ -111,13 +111,14 @@ def _nominal(prep: PreparedSet) -> dict[str, int]:
 
 def train_decision_tree(spark: SparkSession, data_dir: str, out_dir: str | None = None, criterion: str = "gini",
                         max_depth: int = 5, min_samples_leaf: int = 1, min_samples_split: int = 2,
-                        min_impurity_decrease: float = 0.0, seed: int = 42) -> DataFrame:
-    """CART tree job (defaults: gini, depth 5, leaf 1, split 2)."""
+                        min_impurity_decrease: float = 0.0, ccp_alpha: float = 0.0, seed: int = 42) -> DataFrame:
+    """CART tree job (defaults: gini, depth 5, leaf 1, split 2, no pruning)."""
     p = TreeParams(criterion=criterion, max_depth=max_depth, min_samples_leaf=min_samples_leaf,
                    min_samples_split=min_samples_split, min_impurity_decrease=min_impurity_decrease, seed=seed)
     return run_job(spark, data_dir, "train_decision_tree",
-                   lambda tr, prep: learners.decision_tree(tr, FEATURES, codes=prep.sizes, params=p),
-                   {"learner": "decision_tree", "criterion": criterion, "max_depth": max_depth,
+                   lambda tr, prep: learners.prune(learners.decision_tree(tr, FEATURES, codes=prep.sizes, params=p),
+                                                   ccp_alpha),
+                   {"learner": "decision_tree", "criterion": criterion, "ccp_alpha": ccp_alpha, "max_depth": max_depth, "ccp_alpha": ccp_alpha,
                     "min_samples_leaf": min_samples_leaf, "min_samples_split": min_samples_split,
                     "min_impurity_decrease": min_impurity_decrease, "seed": seed}, out_dir)
 

@@ -71,7 +71,8 @@ class TreeModel:
             for nid in sorted(self.trees[tid]):
                 n = self.trees[tid][nid]
                 rows.append((None, self.name, self.kind, tid, nid, n.left, n.right, n.feature, n.threshold,
-                             n.categories, n.missing_left if not n.is_leaf else None, n.value, n.n_rows,
+                             n.categories, n.missing_left if not n.is_leaf else None,
+                             n.value if n.is_leaf else None, n.n_rows,
                              n.impurity, n.gain, self.bias if self.kind == "boost" else None))
         return rows
 
