@@ -118,7 +118,7 @@ def train_decision_tree(spark: SparkSession, data_dir: str, out_dir: str | None
     return run_job(spark, data_dir, "train_decision_tree",
                    lambda tr, prep: learners.prune(learners.decision_tree(tr, FEATURES, codes=prep.sizes, params=p),
                                                    ccp_alpha),
-                   {"learner": "decision_tree", "criterion": criterion, "ccp_alpha": ccp_alpha, "max_depth": max_depth, "ccp_alpha": ccp_alpha,
+                   {"learner": "decision_tree", "criterion": criterion, "max_depth": max_depth, "ccp_alpha": ccp_alpha,
                     "min_samples_leaf": min_samples_leaf, "min_samples_split": min_samples_split,
                     "min_impurity_decrease": min_impurity_decrease, "seed": seed}, out_dir)
 
