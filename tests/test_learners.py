@@ -102,3 +102,21 @@ def test_csv_reader_nulls_tokens(spark, tmp_path):
 
     rows = read_dataset(spark, str(p), StructType.fromDDL(schema)).orderBy("ticket_id").collect()
     assert [(r["prix"], r["origine"]) for r in rows] == [(None, "AB"), (3.0, None), (None, "CD")]
+
+
+def test_margin_update_in_batches_matches_expression(spark, monkeypatch):
+    from rareclass.operators import trees
+    from rareclass.operators.binning import bin_columns, fit_bins
+
+    df = _planted(spark)
+    bins = fit_bins(df, ["a", "b"], nominal={"b": 4})
+    binned = bin_columns(df, bins).select("ticket_id", "_x", F.lit(0.5).alias("_m"))
+    state = bin_columns(df, bins).select(F.lit(0).alias("_t"), "_x", F.lit(1.0).alias("c"),
+                                         F.col("fraud").cast("double").alias("s1"), F.lit(0.0).alias("s2"),
+                                         F.lit(1.0).alias("k"))
+    tree = trees.grow(state, bins, TreeParams(max_depth=4))[0]
+    expr = binned.withColumn("_m", F.col("_m") + trees.bin_route_expression(tree, bins))
+    monkeypatch.setattr(trees, "EXPRESSION_ROUTE_NODES", 0)
+    batch = trees.add_tree_values(binned, tree, bins, "_m").withColumnRenamed("_m", "_b")
+    diff = expr.join(batch.drop("_x"), "ticket_id").select(F.max(F.abs(F.col("_m") - F.col("_b")))).collect()[0][0]
+    assert diff < 1e-12
