@@ -80,6 +80,27 @@ def test_nearest_neighbours_are_exact(spark):
         assert [nb for _, nb in sorted(got[key])] == [k for _, k in order]
 
 
+def test_nearest_neighbours_are_exact_with_many_copies(spark):
+    rnd = random.Random(8)
+    # a third of the rows are exact copies of one point, some more copy another
+    pts = [(i, rnd.gauss(0, 1), rnd.gauss(0, 1)) for i in range(80)]
+    pts += [(100 + i, 0.5, 0.5) for i in range(45)] + [(200 + i, -1.0, 2.0) for i in range(7)]
+    rnd.shuffle(pts)
+    df = spark.createDataFrame(pts, "ticket_id long, x double, y double")
+    kept = neighbours.lowest_copies(df, "ticket_id", 6).count()
+    assert kept == 80 + 6 + 6
+    got = {}
+    for r in neighbours.nearest(df, df, "ticket_id", ["x", "y"], k=5).collect():
+        got.setdefault(r["ticket_id"], []).append((r["rank"], r["nb_key"]))
+    arr = np.array([(p[1], p[2]) for p in pts])
+    ids = [p[0] for p in pts]
+    assert len(got) == len(pts)
+    for i, key in enumerate(ids):
+        d = np.sqrt(((arr - arr[i]) ** 2).sum(axis=1))
+        order = sorted((d[j], ids[j]) for j in range(len(ids)) if j != i)[:5]
+        assert [nb for _, nb in sorted(got[key])] == [k for _, k in order]
+
+
 def test_pruning_path_ends_at_the_root():
     tree = {
         0: Node(0, 1, 2, "a", 1.0, None, False, None, 100, 0.5),
