@@ -10,6 +10,7 @@ def spark():
     ckpt = tempfile.mkdtemp(prefix="rareclass-test-")
     s = (SparkSession.builder.master("local[*]").appName("rareclass-tests")
          .config("spark.sql.shuffle.partitions", "8")
+         .config("spark.driver.memory", "4g")
          .config("spark.ui.enabled", "false")
          .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.session.timeZone", "UTC")
