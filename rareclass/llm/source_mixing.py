@@ -119,8 +119,8 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, target_entropy
     times = F.col("full") + F.coalesce("more", F.lit(False)).cast("int")
     blocks = F.when(times > 0, F.sequence(F.lit(0), times - 1))
     drawn = inner.union(edge).withColumn("block", F.explode(blocks))
-    return drawn.select(*columns, "block", ((F.col("block") + _fraction(seed)) / F.greatest("rounds", F.lit(1e-9))).alias("place")).withColumn(
-        "place", F.least("place", F.lit(1.0)))
+    width = F.least(F.col("rounds") - F.col("block"), F.lit(1.0))
+    return drawn.select(*columns, "block", ((F.col("block") + _fraction(seed) * width) / F.col("rounds")).alias("place"))
 
 
 def _fraction(seed: int) -> Column:
