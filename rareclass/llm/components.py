@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rareclass.session import cut_lineage
+from rareclass.session import run_dir
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -15,8 +17,10 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Each step links the larger neighbours of every node to its smallest
     neighbour, then the smaller ones; long chains halve, and a star is done
     at once.  Every step aggregates minima before it shuffles, so a node with
-    very many links does not gather them in one task.  The links are
-    checkpointed in the shared folder after each step."""
+    very many links does not gather them in one task.  The links are written
+    to the shared folder after each step."""
+    spark = links.sparkSession
+    work = run_dir(spark, "components")
     both = lambda e: e.select("a", "b").union(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
     def large_star(edges: DataFrame) -> DataFrame:
@@ -31,11 +35,14 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         return joined.select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
                              F.col("m").alias("b"))
 
-    tidy = lambda e: e.where("a != b").distinct()
-    edges = cut_lineage(tidy(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))))
+    def written(e: DataFrame, step: int) -> DataFrame:
+        e.where("a != b").distinct().write.parquet(f"{work}/{step}")
+        return spark.read.parquet(f"{work}/{step}")
+
+    edges = written(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")), 0)
     before = None
-    while True:
-        edges = cut_lineage(tidy(small_star(tidy(large_star(edges)))))
+    for step in count(1):
+        edges = written(small_star(large_star(edges).distinct()), step)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break

@@ -122,7 +122,7 @@ def _verified(width: int, percent: int):
     return verify
 
 
-def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose texts are similar.  Rows stream past the
     set of their centre ``a``; a centre with very many partners is repeated
     for blocks of them."""
@@ -130,7 +130,7 @@ def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
     dealt = pairs.join(blocks, "a").select("a", F.expr("cast(pmod(xxhash64(b), blocks) as int)").alias("salt"), "b")
     centres = blocks.select("a", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("salt"), F.col("a").alias("b"))
     needs = dealt.withColumn("is_centre", F.lit(False)).union(centres.withColumn("is_centre", F.lit(True)))
-    rows = needs.join(texts.select(F.col("doc_id").alias("b"), "text"), "b")
+    rows = needs.join(docs.select(F.col("doc_id").alias("b"), "text"), "b")
     sorted_rows = rows.repartition("a", "salt").sortWithinPartitions("a", "salt", F.desc("is_centre"))
     return sorted_rows.select("a", "salt", "is_centre", "b", "text").mapInPandas(_verified(width, percent), "a long, b long")
 
@@ -164,14 +164,10 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     of_group = classes.withColumn("g", F.min("c").over(Window.partitionBy("n", "prefix_key")))
     members = written(of_group.select("g", "c"), "members")
 
-    wanted = shared.select(F.col("g")).distinct().join(members, "g").select(F.col("c").alias("doc_id"))
     alike = members.where("g != c").select("g", "c")
-    wanted = wanted.union(alike.select("g")).union(alike.select("c")).distinct()
-    texts = written(docs.dropDuplicates(["doc_id"]).join(wanted, "doc_id", "left_semi"), "texts")
-
-    first = _first_pairs(shared)
+    first = _first_pairs(shared, percent)
     inside = alike.select(F.col("g").alias("a"), F.col("c").alias("b"))
-    links = written(_links(_expanded(first, members).union(inside).distinct(), texts, width, percent), "first_links")
+    links = written(_links(_expanded(first, members).union(inside).distinct(), docs, width, percent), "first_links")
     found = written(connected_components(links), "first_components")
     x, y = alike.select("g", F.col("c").alias("a")), alike.select("g", F.col("c").alias("b"))
     same_group = x.join(y, "g").where("a < b").select("a", "b")
@@ -179,7 +175,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     seen = rest.join(found.select(F.col("id").alias("a"), F.col("component").alias("x")), "a", "left").join(
         found.select(F.col("id").alias("b"), F.col("component").alias("y")), "b", "left")
     rest = seen.where(F.coalesce("x", "a") != F.coalesce("y", "b")).select("a", "b")
-    more = written(_links(rest, texts, width, percent), "other_links")
+    more = written(_links(rest, docs, width, percent), "other_links")
     joined = connected_components(more.union(found.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
     of_class = classes.join(joined.withColumnRenamed("id", "c"), "c", "left").select(
@@ -189,21 +185,32 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
 
 
 def _meetings(groups: DataFrame) -> DataFrame:
-    """Rows ``(token, g, n, pos, centre, centre_n)`` for every prefix shingle
-    that two or more groups have."""
+    """Rows ``(token, g, n, pos, centre)`` for every prefix shingle that two or
+    more groups have; ``centre`` is the ``(pos, g, n)`` of the first of them."""
     tokens = groups.select("g", F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("pos", "token"))
     bucket = Window.partitionBy("token")
     centre = F.min(F.struct("pos", "g", "n")).over(bucket)
     met = tokens.withColumn("centre", centre).withColumn("others", F.max("g").over(bucket) != F.min("g").over(bucket))
-    return met.where("others").select("token", "g", "n", "pos", F.col("centre.g").alias("centre"),
-                                      F.col("centre.n").alias("centre_n"))
+    return met.where("others").select("token", "g", "n", "pos", "centre")
+
 
+def _plausible(met: DataFrame, percent: int) -> DataFrame:
+    """Of pairs ``(a, na, pa, b, nb, pb)``, one row per common prefix shingle
+    and its positions, the pairs ``(a, b, common)`` that can still be similar:
+    after the last common shingle, all the rest of the smaller side may match."""
+    pairs = met.groupBy("a", "b", "na", "nb").agg(
+        F.count("*").alias("common"), F.max("pa").alias("pa"), F.max("pb").alias("pb"))
+    most = F.col("common") + F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) - 1
+    return pairs.where(F.lit(100 + percent) * most >= F.lit(percent) * (F.col("na") + F.col("nb"))).select("a", "b", "common")
 
-def _first_pairs(shared: DataFrame) -> DataFrame:
+
+def _first_pairs(shared: DataFrame, percent: int) -> DataFrame:
     """Each group with the centre that it shares most prefix shingles with."""
-    near = shared.where("g != centre").groupBy("g", "centre").agg(F.count("*").alias("common"))
-    best = near.groupBy("g").agg(F.max(F.struct("common", "centre")).alias("best"))
-    return best.select(F.col("best.centre").alias("a"), F.col("g").alias("b"))
+    met = shared.where("g != centre.g").select(
+        F.col("centre.g").alias("a"), F.col("centre.n").alias("na"), F.col("centre.pos").alias("pa"),
+        F.col("g").alias("b"), F.col("n").alias("nb"), F.col("pos").alias("pb"))
+    best = _plausible(met, percent).groupBy("b").agg(F.max(F.struct("common", "a")).alias("best"))
+    return best.select(F.col("best.a").alias("a"), "b")
 
 
 def _expanded(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -218,18 +225,20 @@ def _other_pairs(shared: DataFrame, members: DataFrame, found: DataFrame, percen
     position, and have members in different components so far."""
     of_group = members.join(found.withColumnRenamed("id", "c"), "c", "left").select(
         "g", F.coalesce("component", "c").alias("k")).distinct()
-    rows = shared.select("token", "g", "n", "pos").join(of_group, "g")
+    rank = F.row_number().over(Window.partitionBy("g").orderBy("pos"))
+    rows = shared.select("token", "g", "n", "pos", rank.alias("rank")).join(of_group, "g")
     kinds = rows.groupBy("token", "k").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     x, y = kinds.alias("x"), kinds.alias("y")
     fits = lambda p, q: F.lit(100) * p >= F.lit(percent) * q
     apart = x.join(y, "token").where("x.k < y.k").where(
         fits(F.col("x.high"), F.col("y.low")) & fits(F.col("y.high"), F.col("x.low"))).select(
         "token", F.col("x.k").alias("kx"), F.col("y.k").alias("ky"))
-    left = rows.select("token", F.col("k").alias("kx"), F.col("g").alias("a"), F.col("n").alias("na"), F.col("pos").alias("pa"))
-    right = rows.select("token", F.col("k").alias("ky"), F.col("g").alias("b"), F.col("n").alias("nb"), F.col("pos").alias("pb"))
-    pairs = apart.join(left, ["token", "kx"]).join(right, ["token", "ky"]).where(
-        fits(F.col("na"), F.col("nb")) & fits(F.col("nb"), F.col("na")))
-    met = pairs.groupBy("a", "b", "na", "nb").agg(
-        F.count_distinct("token").alias("common"), F.max("pa").alias("pa"), F.max("pb").alias("pb"))
-    most = F.col("common") + F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) - 1
-    return met.where(F.lit(100 + percent) * most >= F.lit(percent) * (F.col("na") + F.col("nb"))).select("a", "b")
+    side = lambda k, x: rows.select("token", F.col("k").alias(k), F.col("g").alias(x), F.col("n").alias(f"n{x}"),
+                                    F.col("pos").alias(f"p{x}"), F.col("rank").alias(f"r{x}"))
+    # Only prefix shingles that others have too can be common up to here, and at most all that follow.
+    most = F.least("ra", "rb") + F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) - 1
+    may_link = F.lit(100 + percent) * most >= F.lit(percent) * (F.col("na") + F.col("nb"))
+    left, right = apart.join(side("kx", "a"), ["token", "kx"]).alias("l"), side("ky", "b").alias("r")
+    pairs = left.join(right, (F.col("l.token") == F.col("r.token")) & (F.col("l.ky") == F.col("r.ky")) & may_link)
+    met = pairs.select(F.col("l.token").alias("token"), "a", "na", "pa", "b", "nb", "pb").dropDuplicates(["a", "b", "token"])
+    return _plausible(met, percent).select("a", "b")
