@@ -51,7 +51,8 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             total = totals.setdefault(lang, np.zeros(CLASSES, dtype=np.int64))
             for _, held in chunks(rows["text"].tolist()):
                 total += np.bincount(_groups(b" \n".join(held)), minlength=CLASSES)
-    yield pd.DataFrame({"lang": list(totals), "counts": [x.tobytes() for x in totals.values()]})
+    if totals:
+        yield pd.DataFrame({"lang": list(totals), "counts": [x.tobytes() for x in totals.values()]})
 
 
 def _summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -60,7 +61,8 @@ def _summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, counts in zip(batch["lang"], batch["counts"]):
             new = np.frombuffer(counts, dtype=np.int64)
             totals[lang] = totals[lang] + new if lang in totals else new
-    yield pd.DataFrame({"lang": list(totals), "counts": [x.tobytes() for x in totals.values()]})
+    if totals:
+        yield pd.DataFrame({"lang": list(totals), "counts": [x.tobytes() for x in totals.values()]})
 
 
 def fit_languages(documents: DataFrame) -> Languages:
