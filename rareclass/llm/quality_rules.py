@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rareclass.llm.text_metrics import COUNTS, with_text_metrics
+from rareclass.llm.text_metrics import let, text_counts
 
 
 class Rule(NamedTuple):
@@ -62,11 +62,11 @@ def judge_quality(docs: DataFrame, base: Sequence[Rule] = BASE_RULES, prose: Seq
 
     A null or empty text has no words and is not kept.  Rows are judged one by
     one, so repeated rows get the same verdict and an empty table gives none."""
-    measured = with_text_metrics(docs, text)
-    count = lambda name: F.col(f"{COUNTS}.{name}")
-    fails = lambda rules: F.array_compact(F.array(*[F.when(broken(r, count), F.lit(r.name)) for r in rules]))
     kept_counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    quality = F.struct(*[count(c).alias(c) for c in kept_counts], (F.size(fails(base)) > 0).alias("base_failed"),
-                       fails([*base, *prose]).alias("broken"))
-    judged = measured.withColumn("quality", quality).drop(COUNTS)
-    return judged.withColumn("quality", F.col("quality").withField("kept", F.size("quality.broken") == 0))
+
+    def judged(counts: Column) -> Column:
+        fails = lambda rules: F.array_compact(F.array(*[F.when(broken(r, lambda c: counts[c]), F.lit(r.name)) for r in rules]))
+        return F.struct(*[counts[c].alias(c) for c in kept_counts], (F.size(fails(base)) > 0).alias("base_failed"),
+                        fails([*base, *prose]).alias("broken"), (F.size(fails([*base, *prose])) == 0).alias("kept"))
+
+    return docs.withColumn("quality", let(text_counts(F.col(text)), judged))

@@ -23,7 +23,7 @@ STOP_WORDS = (
 ).split()
 
 
-def _let(value: Column, body) -> Column:
+def let(value: Column, body) -> Column:
     """``body`` of ``value``, computed once even where ``body`` uses it per
     element of an array."""
     return F.element_at(F.transform(F.array(value), body), 1)
@@ -52,7 +52,7 @@ def _covered(windows: Column, width: int) -> Column:
         return F.aggregate(steps, F.lit(0).cast("bigint"), lambda s, x: s + x)
 
     order = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    return _let(_let(order, repeated), total)
+    return let(let(order, repeated), total)
 
 
 def repeated_words(words: Column, width: int = 5) -> Column:
@@ -61,21 +61,22 @@ def repeated_words(words: Column, width: int = 5) -> Column:
     pay for the sort that finds them all."""
     count = lambda w: F.when(F.size(w) == F.size(F.array_distinct(w)), F.lit(0).cast("bigint")).otherwise(_covered(w, width))
     hashes = F.transform(words, lambda w: F.xxhash64(w))
-    return _let(_let(hashes, lambda h: _windows(h, width)), count)
+    return let(let(hashes, lambda h: _windows(h, width)), count)
 
 
-def with_text_metrics(docs: DataFrame, text: str = "text", distinct: bool = False) -> DataFrame:
-    """``docs`` with a struct column ``COUNTS`` of counts of its whole text.
+def text_counts(text: Column, distinct: bool = False) -> Column:
+    """A struct of counts of a whole text.
 
     Fields (long): ``n_chars``, ``n_words``, ``word_chars``, ``n_symbols``
     (characters of ``#*$%&|<>``), ``n_upper`` (A-Z), ``n_exclaims``,
     ``n_lines`` (with a word), ``n_dup_lines`` (equal to an earlier line),
     ``n_repeat_words``, ``n_stop_words`` and, if asked for, ``n_distinct``
-    (different words)."""
-    t = F.coalesce(F.col(text), F.lit(""))
+    (different words).  Use it through :func:`let` where several columns need
+    it, since Spark repeats an expression that a filter refers to."""
+    t = F.coalesce(text, F.lit(""))
     without = lambda pattern: (F.length(t) - F.length(F.regexp_replace(t, pattern, ""))).cast("long")
     lines = F.filter(F.split(t, "\n"), lambda x: x.rlike(_WORD_CHAR))
-    sizes = _let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n"), F.size(F.array_distinct(x)).cast("long").alias("distinct")))
+    sizes = let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n"), F.size(F.array_distinct(x)).cast("long").alias("distinct")))
 
     def measured(words: Column) -> Column:
         more = [F.size(F.array_distinct(words)).cast("long").alias("n_distinct")] if distinct else []
@@ -92,6 +93,12 @@ def with_text_metrics(docs: DataFrame, text: str = "text", distinct: bool = Fals
             *more,
         )
 
-    counts, of_lines = F.col(COUNTS), F.col(f"{COUNTS}.lines")
-    return docs.withColumn(COUNTS, _let(words_of(t), measured)).withColumn(COUNTS, counts.withField(
-        "n_lines", of_lines["n"]).withField("n_dup_lines", of_lines["n"] - of_lines["distinct"]).dropFields("lines"))
+    counts = lambda c: c.withField("n_lines", c["lines"]["n"]).withField(
+        "n_dup_lines", c["lines"]["n"] - c["lines"]["distinct"]).dropFields("lines")
+    return let(let(words_of(t), measured), counts)
+
+
+def with_text_metrics(docs: DataFrame, text: str = "text", distinct: bool = False) -> DataFrame:
+    """``docs`` with :func:`text_counts` of its column ``text`` as the struct
+    column ``COUNTS``."""
+    return docs.withColumn(COUNTS, text_counts(F.col(text), distinct))
