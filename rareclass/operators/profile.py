@@ -30,7 +30,7 @@ def category_profile(df: DataFrame, cols: Sequence[str] = CATEGORICAL) -> DataFr
     ).withColumn("embedding_width", embedding_width("n_distinct"))
 
 
-def category_profile_approx(df: DataFrame, cols: Sequence[str] = CATEGORICAL, rsd: float = 0.01) -> DataFrame:
+def category_profile_approx(df: DataFrame, cols: Sequence[str] = CATEGORICAL, rsd: float = 0.004) -> DataFrame:
     """As :func:`category_profile`, with HyperLogLog++ distinct counts
     (relative standard deviation ``rsd``) in one grouped pass: the sketch is
     merged map-side, so no value list is ever built; null counts stay exact."""
