@@ -169,9 +169,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     inside = alike.select(F.col("g").alias("a"), F.col("c").alias("b"))
     links = written(_links(_expanded(first, members).union(inside).distinct(), docs, width, percent), "first_links")
     found = written(connected_components(links), "first_components")
-    x, y = alike.select("g", F.col("c").alias("a")), alike.select("g", F.col("c").alias("b"))
-    same_group = x.join(y, "g").where("a < b").select("a", "b")
-    rest = _expanded(_other_pairs(shared, members, found, percent), members).union(same_group).distinct()
+    rest = _expanded(_other_pairs(shared, members, found, percent), members).union(_inside_pairs(alike, found)).distinct()
     seen = rest.join(found.select(F.col("id").alias("a"), F.col("component").alias("x")), "a", "left").join(
         found.select(F.col("id").alias("b"), F.col("component").alias("y")), "b", "left")
     rest = seen.where(F.coalesce("x", "a") != F.coalesce("y", "b")).select("a", "b")
@@ -220,6 +218,17 @@ def _expanded(pairs: DataFrame, members: DataFrame) -> DataFrame:
         F.col("ca").alias("a"), F.col("cb").alias("b"))
 
 
+def _inside_pairs(alike: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs of distinct sets ``c`` of the same group ``g`` that lie in different
+    components so far.  Components meet first, so that a group whose members are
+    all linked already forms no pair at all."""
+    held = alike.join(found.withColumnRenamed("id", "c"), "c", "left").select("g", "c", F.coalesce("component", "c").alias("k"))
+    kinds = held.select("g", "k").distinct()
+    apart = kinds.withColumnRenamed("k", "kx").join(kinds.withColumnRenamed("k", "ky"), "g").where("kx < ky")
+    return apart.join(held.select("g", F.col("k").alias("kx"), F.col("c").alias("a")), ["g", "kx"]).join(
+        held.select("g", F.col("k").alias("ky"), F.col("c").alias("b")), ["g", "ky"]).select("a", "b")
+
+
 def _other_pairs(shared: DataFrame, members: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Pairs of groups that share a prefix shingle, may be similar by size and
     position, and have members in different components so far."""
