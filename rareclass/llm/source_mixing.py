@@ -11,6 +11,7 @@ source, and the last block of a source stops where its budget of words ends.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,14 +41,13 @@ def fit_exponent(totals: DataFrame, max_repeats: float | None, target_entropy: f
     if top is None:
         return Exponent(1.0, 0.0, 1.0)
 
-    def measured(exponents: list[float]) -> list[Exponent]:
-        parts = []
-        for a in exponents:
-            e = F.exp((F.col("l") - top) * a)
-            parts += [F.sum(e), F.sum(e * (F.col("l") - top) * a)]
-        s = sizes.select(*parts).first()
-        return [Exponent(a, float(_entropy(s[2 * i], s[2 * i + 1])), 2.718281828459045 ** ((top - low) * (1 - a)))
-                for i, a in enumerate(exponents)]
+    def measured(a: float, b: float) -> list[Exponent]:
+        exponent = F.lit(a) + F.lit((b - a) / _STEPS) * F.col("step")
+        power = (F.col("l") - top) * exponent
+        rows = sizes.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(_STEPS)))).groupBy("step").agg(
+            F.sum(F.exp(power)).alias("total"), F.sum(F.exp(power) * power).alias("weighted")).orderBy("step").collect()
+        return [Exponent(x := a + (b - a) * r["step"] / _STEPS, math.log(r["total"]) - r["weighted"] / r["total"],
+                         math.exp((top - low) * (1 - x))) for r in rows]
 
     def fits(e: Exponent) -> bool:
         return (max_repeats is None or e.repeats <= max_repeats * (1 + 1e-9)) and (
@@ -55,7 +55,7 @@ def fit_exponent(totals: DataFrame, max_repeats: float | None, target_entropy: f
 
     a, b = 0.0, 1.0
     for _ in range(4):
-        tried = measured([a + (b - a) * i / _STEPS for i in range(_STEPS + 1)])
+        tried = measured(a, b)
         first = next((i for i, e in enumerate(tried) if fits(e)), _STEPS)
         best = tried[first]
         if first == 0 or best.value == a:
@@ -64,12 +64,6 @@ def fit_exponent(totals: DataFrame, max_repeats: float | None, target_entropy: f
     return best
 
 
-def _entropy(total: float, weighted: float) -> float:
-    from math import log
-
-    return log(total) - weighted / total
-
-
 def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, target_entropy: float | None = None,
                 budget_words: int | None = None, seed: int = 7) -> DataFrame:
     """One row per drawn copy of a document: all columns of ``docs`` (which
