@@ -125,11 +125,14 @@ def _verified(width: int, percent: int):
 def _links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose texts are similar.  Rows stream past the
     set of their centre ``a``; a centre with very many partners is repeated
-    for blocks of them."""
+    for blocks of them.  The ids to compare are written first, so that Spark
+    knows their size and shuffles no texts to find few of them."""
     blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS_PER_BLOCK).cast("int").alias("blocks"))
     dealt = pairs.join(blocks, "a").select("a", F.expr("cast(pmod(xxhash64(b), blocks) as int)").alias("salt"), "b")
     centres = blocks.select("a", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("salt"), F.col("a").alias("b"))
-    needs = dealt.withColumn("is_centre", F.lit(False)).union(centres.withColumn("is_centre", F.lit(True)))
+    work = run_dir(docs.sparkSession, "near_duplicate_ids")
+    dealt.withColumn("is_centre", F.lit(False)).union(centres.withColumn("is_centre", F.lit(True))).write.parquet(work)
+    needs = docs.sparkSession.read.parquet(work)
     rows = needs.join(docs.select(F.col("doc_id").alias("b"), "text"), "b")
     sorted_rows = rows.repartition("a", "salt").sortWithinPartitions("a", "salt", F.desc("is_centre"))
     return sorted_rows.select("a", "salt", "is_centre", "b", "text").mapInPandas(_verified(width, percent), "a long, b long")
