@@ -144,12 +144,13 @@ def train_extra_trees(spark: SparkSession, data_dir: str, out_dir: str | None =
                    out_dir)
 
 
-def train_adaboost(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_estimators: int = 50,
+def train_adaboost(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_estimators: int = 10_000,
                    learning_rate: float = 1.0) -> DataFrame:
     """AdaBoost (SAMME) over decision stumps.
 
-    Every round is one pass over the data, so the round count is the cost;
-    the learner itself defaults to 10,000 rounds (``learners.adaboost``)."""
+    Every round reads the data once for its stump and once for its error, so
+    the number of rounds is the cost.  It stops early once a stump is no
+    better than chance."""
     return run_job(spark, data_dir, "train_adaboost",
                    lambda tr, prep: learners.adaboost(tr, FEATURES, codes=prep.sizes, n_estimators=n_estimators,
                                                       learning_rate=learning_rate),
@@ -157,10 +158,9 @@ def train_adaboost(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def train_gradient_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            n_estimators: int = 30, learning_rate: float = 1.0, subsample: float = 0.7,
+                            n_estimators: int = 100, learning_rate: float = 1.0, subsample: float = 0.7,
                             max_depth: int = 5, seed: int = 42) -> DataFrame:
-    """Log-loss gradient boosting job (the learner defaults to 100 trees;
-    each tree costs one pass per level)."""
+    """Log-loss gradient boosting job; each tree costs one pass per level."""
     p = TreeParams(max_depth=max_depth, seed=seed)
     return run_job(spark, data_dir, "train_gradient_boosting",
                    lambda tr, prep: learners.gradient_boosting(tr, FEATURES, codes=prep.sizes, n_estimators=n_estimators,
@@ -182,10 +182,9 @@ def train_second_order_boosting(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def train_leafwise_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            num_iterations: int = 10, learning_rate: float = 0.1, num_leaves: int = 100) -> DataFrame:
-    """Leaf-wise boosting job with gradient-based one-side sampling (the
-    learner defaults to 100 iterations; each costs a sampling pass and one
-    pass per batch of leaf splits)."""
+                            num_iterations: int = 100, learning_rate: float = 0.1, num_leaves: int = 100) -> DataFrame:
+    """Leaf-wise boosting job with gradient-based one-side sampling;
+    each iteration costs a sampling pass and a few passes of leaf splits."""
     return run_job(spark, data_dir, "train_leafwise_boosting",
                    lambda tr, prep: learners.leafwise_boosting(tr, FEATURES, codes=prep.sizes, num_iterations=num_iterations,
                                                                learning_rate=learning_rate, num_leaves=num_leaves,
