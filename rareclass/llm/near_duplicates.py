@@ -239,18 +239,28 @@ def _other_pairs(shared: DataFrame, members: DataFrame, found: DataFrame, percen
         "g", F.coalesce("component", "c").alias("k")).distinct()
     rank = F.row_number().over(Window.partitionBy("g").orderBy("pos"))
     rows = shared.select("token", "g", "n", "pos", rank.alias("rank")).join(of_group, "g")
-    kinds = rows.groupBy("token", "k").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    kinds = rows.groupBy("token", "k").agg(F.min("n").alias("low"), F.max("n").alias("high"),
+                                           F.max("rank").alias("upto"), F.max(F.col("n") - F.col("pos")).alias("after"),
+                                           F.count("*").alias("groups"))
     x, y = kinds.alias("x"), kinds.alias("y")
     fits = lambda p, q: F.lit(100) * p >= F.lit(percent) * q
     apart = x.join(y, "token").where("x.k < y.k").where(
-        fits(F.col("x.high"), F.col("y.low")) & fits(F.col("y.high"), F.col("x.low"))).select(
-        "token", F.col("x.k").alias("kx"), F.col("y.k").alias("ky"))
+        fits(F.col("x.high"), F.col("y.low")) & fits(F.col("y.high"), F.col("x.low"))).where(
+        # No pair of the two components can share more than this, so most meet no further.
+        F.lit(100 + percent) * (F.least("x.upto", "y.upto") + F.least("x.after", "y.after") - 1)
+        >= F.lit(percent) * (F.col("x.low") + F.col("y.low"))).select(
+        "token", *[F.when((F.col("x.groups") <= F.col("y.groups")) == first, F.col("x.k")).otherwise(F.col("y.k")).alias(name)
+                   for name, first in (("kx", True), ("ky", False))])
     side = lambda k, x: rows.select("token", F.col("k").alias(k), F.col("g").alias(x), F.col("n").alias(f"n{x}"),
                                     F.col("pos").alias(f"p{x}"), F.col("rank").alias(f"r{x}"))
     # Only prefix shingles that others have too can be common up to here, and at most all that follow.
     most = F.least("ra", "rb") + F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) - 1
     may_link = F.lit(100 + percent) * most >= F.lit(percent) * (F.col("na") + F.col("nb"))
+    # The component with fewer groups joins first, so that a large one is not repeated for each that it meets.
     left, right = apart.join(side("kx", "a"), ["token", "kx"]).alias("l"), side("ky", "b").alias("r")
     pairs = left.join(right, (F.col("l.token") == F.col("r.token")) & (F.col("l.ky") == F.col("r.ky")) & may_link)
-    met = pairs.select(F.col("l.token").alias("token"), "a", "na", "pa", "b", "nb", "pb").dropDuplicates(["a", "b", "token"])
+    ends = [F.struct(F.col(g).alias("g"), F.col(f"n{g}").alias("n"), F.col(f"p{g}").alias("p")) for g in ("a", "b")]
+    met = pairs.select(F.col("l.token").alias("token"), F.least(*ends).alias("s"), F.greatest(*ends).alias("t")).select(
+        "token", F.col("s.g").alias("a"), F.col("s.n").alias("na"), F.col("s.p").alias("pa"),
+        F.col("t.g").alias("b"), F.col("t.n").alias("nb"), F.col("t.p").alias("pb")).dropDuplicates(["a", "b", "token"])
     return _plausible(met, percent).select("a", "b")
