@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from rareclass.llm import (decontamination, language_evidence, main_text, near_duplicates, quality_ranking, quality_rules,
                            secret_scan, source_mixing, toxicity, url_rules)
+from rareclass.session import run_dir
+
+#: Score from which a text counts as toxic.
+TOXIC = 0.7
 
 #: Address rules that override what the miner finds; the longest that fits wins.
 ADDRESS_RULES = (
@@ -63,9 +67,25 @@ def rank_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("score") >= quality_ranking.ACCEPT).cast("int").alias("predicted"))
 
 
+def judge_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``url`` and ``blocked`` (0 or 1) of every page with a main text: blocked
+    where that text is toxic or poor by what the labelled documents teach."""
+    work = run_dir(spark, "addresses")
+    extract_pages(spark, data_dir).where("text != ''").write.parquet(f"{work}/texts")
+    texts = spark.read.parquet(f"{work}/texts")
+    ranking = quality_ranking.fit_ranking(_learnable(spark, data_dir, "quality", F.lit(False)))
+    model = toxicity.fit_toxicity(_learnable(spark, data_dir, "toxic", F.lit(False)))
+    poor = (F.col("score") < quality_ranking.ACCEPT) & F.lit(any(ranking.weights))
+    toxic = toxicity.score_toxicity(texts.withColumnRenamed("page_id", "doc_id"), model).where(F.col("score") >= TOXIC)
+    judged = quality_ranking.score_quality(texts, ranking).select("page_id", "url", poor.alias("poor")).join(
+        toxic.select(F.col("doc_id").alias("page_id"), F.lit(True).alias("toxic")).distinct(), "page_id", "left")
+    judged.select("url", (F.col("poor") | F.col("toxic").isNotNull()).cast("int").alias("blocked")).write.parquet(f"{work}/judged")
+    return spark.read.parquet(f"{work}/judged")
+
+
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allows or blocks the address of every web page."""
-    mined = url_rules.mine_block_rules(url_rules.labelled_urls(spark))
+    mined = url_rules.mine_block_rules(judge_addresses(spark, data_dir))
     return url_rules.judge_urls(_table(spark, data_dir, "pages"), ADDRESS_RULES, mined)
 
 
@@ -74,7 +94,7 @@ def find_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _share(3, 1)
     model = toxicity.fit_toxicity(_learnable(spark, data_dir, "toxic", held_out))
     scored = toxicity.score_toxicity(_table(spark, data_dir, "documents"), model)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"),
                          "toxic_sentences")
 
 

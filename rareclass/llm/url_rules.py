@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,12 +26,6 @@ class AddressRule(NamedTuple):
 
 _ASCII = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
-#: Labelled address names, invented for training: word pairs of unwanted sites, and harmless sites that share one of the words.
-UNWANTED = ("casino win", "casino bonus", "free casino", "free bets", "live bets", "cheap pills", "diet pills", "spam farm",
-            "link farm", "ads track", "ads click", "adult x", "adult cams", "free cams")
-HARMLESS = ("free library", "free software", "win history", "cheap travel", "farm news", "track field", "live music",
-            "link guide", "bonus reading", "diet science", "adult learning", "click chemistry", "x ray", "city casino history")
-
 
 def host_of(url: Column) -> Column:
     """After the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z in lower case; else empty."""
@@ -44,32 +38,46 @@ def path_of(url: Column) -> Column:
 
 
 def url_words(url: Column) -> Column:
-    """Distinct words of the host, without common prefixes and suffixes."""
-    parts = F.split(host_of(url), "[^a-z0-9]+")
+    """Distinct words of host, path and query, without common prefixes and suffixes."""
+    address = F.regexp_replace(F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^#]*)", 1), F.lit("")), "%[0-9A-Fa-f]{2}", " ")
+    parts = F.split(F.translate(address, *_ASCII), "[^a-z0-9]+")
     return F.array_except(parts, F.array(*[F.lit(w) for w in ("", "www", "m", "blog", "com", "org", "net", "example")]))
 
 
-def labelled_urls(spark: SparkSession, copies: int = 5) -> DataFrame:
-    """The built-in labelled addresses: ``url`` and ``blocked`` (0 or 1)."""
-    rows = [(f"http://{'-'.join(name.split())}.example.com/{k}", int(names is UNWANTED))
-            for names in (UNWANTED, HARMLESS) for name in names for k in range(copies)]
-    return spark.createDataFrame(rows, "url string, blocked int")
-
-
-def mine_block_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.8, max_rules: int = 2000) -> list[tuple[str, ...]]:
+def mine_block_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.8, max_rules: int = 2000,
+                     min_addresses: int = 5) -> list[tuple[str, ...]]:
     """Word combinations that mark blocked addresses, shortest first.
 
-    ``labelled`` has ``url`` and ``blocked`` (0 or 1).  ``max_rules`` bounds
-    what is sent to every task; the rules of highest support are kept."""
+    ``labelled`` has ``url`` and ``blocked`` (0 or 1).  A rule holds for at
+    least ``min_support`` of the blocked addresses and ``min_addresses`` of
+    them, however rare those are among all.  ``max_rules`` bounds what is sent
+    to every task; the rules of highest support are kept.
+
+    A word that suffices alone makes every longer rule with it needless, so
+    only the other words are combined; of words that always occur together,
+    one stands for all."""
+    rows = labelled.select("url", "blocked", url_words(F.col("url")).alias("words"))
+    least = max(min_addresses, min_support * rows.where("blocked = 1").count())
+    found = rows.select(F.explode("words").alias("word"), "blocked", F.xxhash64("url").cast("decimal(20,0)").alias("at")).groupBy("word").agg(
+        F.count("*").alias("n"), F.sum("blocked").alias("hits"), F.sum("at").alias("places")).where(F.col("hits") >= least).collect()
+    alone = sorted((r for r in found if r["hits"] >= min_confidence * r["n"]), key=lambda r: (-r["hits"], r["word"]))
+    kept = [(r["word"],) for r in alone][:max_rules]
+    weak = {(r["n"], r["places"]): r["word"] for r in sorted(found, key=lambda r: r["word"], reverse=True) if r["hits"] < min_confidence * r["n"]}
+    if len(weak) < 2:
+        return kept
     blocked = F.lit("\0blocked")
-    items = F.when(F.col("blocked") == 1, F.array_append(url_words(F.col("url")), blocked)).otherwise(url_words(F.col("url")))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(labelled.select(items.alias("items")))
-    rules = model.associationRules.where(F.array_contains("consequent", blocked)).orderBy(F.size("antecedent"), F.desc("support"), "antecedent")
-    kept: list[tuple[str, ...]] = []
-    for row in rules.select("antecedent").limit(max_rules).collect():
-        words = tuple(sorted(row["antecedent"]))
-        if not any(set(k) <= set(words) for k in kept):
-            kept.append(words)
+    words = F.array_intersect("words", F.array(*[F.lit(w) for w in sorted(weak.values())]))
+    several = rows.select("blocked", words.alias("words")).where(F.size("words") > 1)
+    items = several.select(F.when(F.col("blocked") == 1, F.array_append("words", blocked)).otherwise(F.col("words")).alias("items"))
+    total = items.count()
+    if total < least:
+        return kept
+    model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total, minConfidence=min_confidence).fit(items)
+    rules = model.associationRules.where(F.array_contains("consequent", blocked) & (F.size("antecedent") > 1))
+    for row in rules.orderBy(F.size("antecedent"), F.desc("support"), "antecedent").select("antecedent").limit(max_rules - len(kept)).collect():
+        combination = tuple(sorted(row["antecedent"]))
+        if not any(set(k) <= set(combination) for k in kept):
+            kept.append(combination)
     return kept
 
 

@@ -9,8 +9,8 @@ from random import Random
 
 import pytest
 
-from rareclass.llm import (decontamination, language_evidence, main_text, near_duplicates, quality_ranking, quality_rules,
-                           secret_scan, source_mixing, toxicity, url_rules)
+from rareclass.llm import (decontamination, jobs, language_evidence, main_text, near_duplicates, quality_ranking,
+                           quality_rules, secret_scan, source_mixing, toxicity, url_rules)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -89,8 +89,42 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert got == {1: (expected, len(expected)), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
 
 
+#: Made-up names of sites: unwanted ones, and harmless ones that share a word with them.
+UNWANTED = ("casino win", "casino bonus", "free casino", "free bets", "live bets", "cheap pills", "diet pills", "spam farm",
+            "link farm", "ads track", "ads click", "adult x", "adult cams", "free cams")
+HARMLESS = ("free library", "free software", "win history", "cheap travel", "farm news", "track field", "live music",
+            "link guide", "bonus reading", "diet science", "adult learning", "click chemistry", "x ray", "city casino history")
+
+
+def labelled_urls(spark, address):
+    rows = [(address.format("-".join(name.split()), k), int(names is UNWANTED)) for names in (UNWANTED, HARMLESS) for name in names for k in range(5)]
+    return spark.createDataFrame(rows, "url string, blocked int")
+
+
+def test_url_rules_read_path_and_query(spark):
+    mined = url_rules.mine_block_rules(labelled_urls(spark, "http://shared.example.org/{}/{}"))
+    urls = ["http://example.org/casino/win", "http://example.org/?q=Free%20Bets", "http://example.org/win/history", "http://example.org/#casino-win"]
+    rows = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), [], mined).collect()
+    assert [r["verdict"] for r in sorted(rows)] == ["block", "block", "allow", "allow"]
+
+
+def test_addresses_are_judged_by_what_their_pages_say(spark, tmp_path):
+    docs, labels, pages = [], [], []
+    for i in range(240):
+        text = " ".join(prose(i, 60)) + "." + (" You utter nincompoop go away." if i % 4 == 0 else "")
+        text = text if i % 4 != 1 else " ".join(w + "$$$" for w in prose(i, 60))
+        docs.append((i, text))
+        labels.append((i, int(i % 4 != 1), int(i % 4 == 0)))
+        pages.append((i, f"http://h{i % 7}.org/{('rants', 'junk', 'essays', 'letters')[i % 4]}/{i}", f"<article><p>{text}</article>"))
+    for name, rows, schema in (("documents", docs, DOCS), ("labels", labels, "doc_id long, quality int, toxic int"),
+                               ("pages", pages, "page_id long, url string, html string")):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = {r["page_id"]: r["verdict"] for r in jobs.filter_urls(spark, str(tmp_path)).collect()}
+    assert got == {i: "block" if i % 4 < 2 else "allow" for i in range(240)}
+
+
 def test_url_rules(spark):
-    mined = url_rules.mine_block_rules(url_rules.labelled_urls(spark))
+    mined = url_rules.mine_block_rules(labelled_urls(spark, "http://{}.example.com/{}"))
     fixed = [url_rules.AddressRule("com", "/", "allow"), url_rules.AddressRule("a.com", "/en/", "block")]
     urls = ["HTTP://X.A.com/en/1?q", "http://a.com/fr/", "http://ba.com/en/1", "http://free-bets.org/x#y", "nothing", None, "http://casino.org",
             "http://casino-win.org", "http://a.com"]
