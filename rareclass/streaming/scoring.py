@@ -1,12 +1,10 @@
 """Scoring new sales continuously with a node-table model.
 
-New sales files landing in a folder are read as a stream, redelivered
-copies are dropped with ``dropDuplicatesWithinWatermark`` on the arrival
-time (state is bounded by the watermark, never the table), and each sale is
-scored by the model's column expression.  The Parquet file sink with a
-checkpoint location commits each micro-batch exactly once, so a stop and a
-restart from the saved progress neither loses nor doubles rows.  Lateness in
-``sold_at`` never drops a row: the watermark is on arrival.
+New sales files landing in a folder are read as a stream.  Every micro-batch
+drops the sales whose ids are already in the output, scores the others by the
+model's column expression and appends them.  So a sale is scored once, however
+late its file lands or how often it is delivered, and a batch that is replayed
+after a failure adds only what is still missing.
 """
 
 from __future__ import annotations
@@ -20,17 +18,24 @@ from rareclass.operators import scoring
 from rareclass.sources.models import TreeModel
 
 
-def scored_stream(stream: DataFrame, model: TreeModel, arrival: str = "received_at", delay: str = "1 day"
-                  ) -> DataFrame:
-    """``(ticket_id, sold_at, score, prediction)`` of a stream of new sales."""
-    dedup = stream.withWatermark(arrival, delay).dropDuplicatesWithinWatermark([KEY])
-    scored = dedup.select(KEY, "sold_at", scoring.score_expression(model).alias("score"))
+def score_sales(sales: DataFrame, model: TreeModel) -> DataFrame:
+    """``(ticket_id, sold_at, score, prediction)`` of new sales."""
+    scored = sales.select(KEY, "sold_at", scoring.score_expression(model).alias("score"))
     return scored.withColumn("prediction", scoring.label_from_score("score"))
 
 
+def write_batch(batch: DataFrame, model: TreeModel, out_dir: str) -> None:
+    """Appends the scores of the sales in ``batch`` that ``out_dir`` does not have."""
+    written = batch.sparkSession.read.parquet(out_dir).select(KEY)
+    fresh = batch.dropDuplicates([KEY]).join(written, KEY, "left_anti")
+    score_sales(fresh, model).write.mode("append").parquet(out_dir)
+
+
 def start_scoring(spark: SparkSession, source_dir: str, schema: StructType, model: TreeModel, out_dir: str,
                   checkpoint_dir: str, files_per_trigger: int = 1) -> StreamingQuery:
     """Starts the stream from ``source_dir`` into Parquet under ``out_dir``."""
+    # An empty part, so that the first batch finds a table to compare with.
+    score_sales(spark.createDataFrame([], schema), model).write.mode("append").parquet(out_dir)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
-    return (scored_stream(stream, model).writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint_dir).start(out_dir))
+    return (stream.writeStream.foreachBatch(lambda batch, _: write_batch(batch, model, out_dir))
+            .option("checkpointLocation", checkpoint_dir).start())
