@@ -171,6 +171,18 @@ def test_secrets_are_masked_and_look_alikes_kept(spark):
     assert got == dict(rows) | {1: f'see token = "{secret_scan.MASK}" here'}
 
 
+def test_secrets_are_found_wherever_they_stand(spark):
+    # Made-up credentials.
+    key, word = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", "xkqzwmrtpluvb"
+    texts = ['{"id":"a1","token":"%s"}' % key, f"go to https://h1.example.com/x?id=7&token={key}&page=2.", f"user1:{key[:8]}Qx7Lw/{key[8:24].upper()}+z",
+             f"Password: {word}.", "password=k3Xq9Zt1 (a1)", "  Reset your password: the secret is to read a1, b2 and this page.\n"]
+    secrets = [key, key, texts[2][6:], word, "k3Xq9Zt1", None]
+    forest = secret_scan.fit_secret_forest(secret_scan.labelled_findings(spark))
+    found = secret_scan.scan_secrets(spark.createDataFrame(list(enumerate(texts)), DOCS), forest)
+    got = {r["doc_id"]: r["clean"] for r in found.withColumn("clean", secret_scan.mask_secrets(found["text"], found["secrets"])).collect()}
+    assert got == {i: t.replace(s, secret_scan.MASK) if s else t for i, (t, s) in enumerate(zip(texts, secrets))}
+
+
 def test_mix_meets_weights_and_uses_every_document(spark):
     rows = [(i, " ".join(["w"] * 10), "big" if i < 800 else "small" if i < 1000 else None) for i in range(1100)] + [(5000, None, "void")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
