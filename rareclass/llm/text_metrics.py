@@ -22,6 +22,9 @@ STOP_WORDS = (
     "el los las se una por con para al lo como más no su y o"
 ).split()
 
+#: What may stand around a word in a sentence.
+PUNCTUATION = ".,;:!?\"'()[]{}<>*_-«»„“”‘’…¿¡"
+
 
 def let(value: Column, body) -> Column:
     """``body`` of ``value``, computed once even where ``body`` uses it per
@@ -70,9 +73,10 @@ def text_counts(text: Column, distinct: bool = False) -> Column:
     Fields (long): ``n_chars``, ``n_words``, ``word_chars``, ``n_symbols``
     (characters of ``#*$%&|<>``), ``n_upper`` (A-Z), ``n_exclaims``,
     ``n_lines`` (with a word), ``n_dup_lines`` (equal to an earlier line),
-    ``n_repeat_words``, ``n_stop_words`` and, if asked for, ``n_distinct``
-    (different words).  Use it through :func:`let` where several columns need
-    it, since Spark repeats an expression that a filter refers to."""
+    ``n_repeat_words``, ``n_stop_words`` (punctuation around them left out) and,
+    if asked for, ``n_distinct`` (different words).  Use it through :func:`let`
+    where several columns need it, since Spark repeats an expression that a
+    filter refers to."""
     t = F.coalesce(text, F.lit(""))
     without = lambda pattern: (F.length(t) - F.length(F.regexp_replace(t, pattern, ""))).cast("long")
     lines = F.filter(F.split(t, "\n"), lambda x: x.rlike(_WORD_CHAR))
@@ -89,7 +93,7 @@ def text_counts(text: Column, distinct: bool = False) -> Column:
             without(r"!+").alias("n_exclaims"),
             sizes.alias("lines"),
             repeated_words(words).alias("n_repeat_words"),
-            F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+            F.size(F.filter(words, lambda w: F.btrim(F.lower(w), F.lit(PUNCTUATION)).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
             *more,
         )
 

@@ -77,6 +77,13 @@ def test_quality_counts_equal_brute_force(spark):
     assert got[23]["kept"] and not got[24]["kept"]
 
 
+def test_missing_stop_words_reject_only_suspect_texts(spark):
+    plain = "Cats chase mice while dogs sleep near warm stoves tonight"
+    texts = [plain, plain + " #tag1 #tag2 #tag3", "Pas. " + plain + " #tag1 #tag2 #tag3"]
+    got = {r["doc_id"]: r["quality"]["broken"] for r in quality_rules.judge_quality(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
+    assert got == {0: [], 1: ["stop_words"], 2: []}
+
+
 def test_main_text_leaves_out_page_furniture(spark):
     page = ("<!DOCTYPE html><html><head><title>T</title></head><body><nav><a href=/>Home of the whole big site</a></nav>"
             "<div class='cookie notice'>We use cookies on this site to count the visits of our readers</div>"
