@@ -25,20 +25,25 @@ from rareclass.session import ship_package
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike "
                     "strong sub sup time tt u var wbr".split())
 _FURNITURE = frozenset("nav footer header aside form menu dialog".split())
-_UNSEEN = ("script", "style", "head", "title", "noscript", "template", "svg", "math", "iframe", "object", "textarea",
+_UNSEEN = ("script", "style", "title", "noscript", "template", "svg", "math", "iframe", "object", "textarea",
            "select", "button", "audio", "video", "canvas")
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr p li dt dd tr td th option".split())
+#: Their content is no markup: left open, they reach to the end of the page, as in browsers.
+_RAW = frozenset("script style title textarea iframe".split())
+_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in _UNSEEN}
+_VOID = frozenset("head area base br col embed hr img input link meta param source track wbr p li dt dd tr td th option".split())
 #: Words in class, id and role attributes that mark page furniture.
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies disqus footer form header hidden login masthead menu modal nav navbar navigation "
+    "contentinfo cookie cookies disqus footer form header login masthead menu modal nav navbar navigation "
     "newsletter notice notification pagination popup promo promoted promotion related replies search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<unseen>" + "|".join(_UNSEEN) + r")\b[^>]*>.*?(?:</(?P=unseen)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?P<unseen>" + "|".join(_UNSEEN) + r")(?=[\s/>])[^>]*>"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_HIDDEN = re.compile(r"display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
+_HIDDEN_ATTRIBUTE = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)", re.I)
 _PARTS = re.compile(r"[a-z]+")
 
 
@@ -55,10 +60,11 @@ ELSEWHERE, ARTICLE, FURNITURE = 0, 1, 2
 def _is_furniture(tag: str, rest: str) -> bool:
     if tag in _FURNITURE:
         return True
-    if not rest or tag in ("html", "body", "main", "article"):
+    if not rest or tag in ("html", "head", "body", "main", "article"):
         return False
     names = " ".join(x or y or z for x, y, z in _NAMES.findall(rest)).lower()
-    return not _FURNITURE_NAMES.isdisjoint(_PARTS.findall(names)) or bool(_HIDDEN.search(rest))
+    return not _FURNITURE_NAMES.isdisjoint(_PARTS.findall(names)) or bool(
+        _HIDDEN.search(rest) or _HIDDEN_ATTRIBUTE.search(_QUOTED.sub(" ", rest)))
 
 
 def text_blocks(page: str | None) -> list[Block]:
@@ -86,7 +92,8 @@ def text_blocks(page: str | None) -> list[Block]:
             linked.append(text + " ")
 
     at = 0
-    for found in _TAG.finditer(page):
+    endless: set[str] = set()
+    while found := _TAG.search(page, at):
         if found.start() > at:
             add(page[at:found.start()])
         at = found.end()
@@ -94,6 +101,16 @@ def text_blocks(page: str | None) -> list[Block]:
         if tag is None:
             if found["unseen"]:
                 close_block()
+                name = found["unseen"].lower()
+                if name in ("svg", "math") and found[0].endswith("/>"):
+                    continue
+                end = None if name in endless else _ENDS[name].search(page, at)
+                if end:
+                    at = end.end()
+                    continue
+                endless.add(name)
+                if name in _RAW:
+                    at = len(page)
             continue
         tag = tag.lower()
         if tag in _INLINE:

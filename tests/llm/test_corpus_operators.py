@@ -108,6 +108,16 @@ def labelled_urls(spark, address):
     return spark.createDataFrame(rows, "url string, blocked int")
 
 
+def test_main_text_survives_open_and_harmless_tags(spark):
+    text = " ".join(prose(3, 40))
+    starts = ["<html><head><meta charset=utf-8><title>T</title><body>", "<svg/>", "<svg width=1 />", "<button>", "<div class='overflow-hidden'>",
+              '<div style="overflow:hidden">', '<div aria-hidden="false">', "<div hidden>", "<div aria-hidden=true>", "<script>"]
+    pages = spark.createDataFrame([(i, "u", f"{s}<p>{text}</p><p>{text}</p>") for i, s in enumerate(starts)], "page_id long, url string, html string")
+    tree = main_text.fit_block_tree(main_text.labelled_blocks(spark))
+    got = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages, tree).collect()}
+    assert got == {i: f"{text} {text}" if i < 7 else "" for i in range(len(starts))}
+
+
 def test_url_rules_read_path_and_query(spark):
     mined = url_rules.mine_block_rules(labelled_urls(spark, "http://shared.example.org/{}/{}"))
     urls = ["http://example.org/casino/win", "http://example.org/?q=Free%20Bets", "http://example.org/win/history", "http://example.org/#casino-win"]
