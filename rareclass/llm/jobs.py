@@ -6,11 +6,13 @@ tables ``documents``, ``labels``, ``pages`` and ``benchmark``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rareclass.llm import (decontamination, language_evidence, main_text, near_duplicates, quality_ranking, quality_rules,
-                           secret_scan, source_mixing, toxicity, url_rules)
+from rareclass.llm import (byte_pairs, decontamination, language_evidence, lexical_search, main_text, near_duplicates, quality_ranking, quality_rules,
+                           secret_scan, source_mixing, toxicity, url_rules, whitening)
 from rareclass.session import run_dir
 
 #: Score from which a text counts as toxic.
@@ -121,3 +123,32 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     forest = secret_scan.fit_secret_forest(secret_scan.labelled_findings(spark))
     found = secret_scan.scan_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"), forest)
     return found.select("doc_id", F.posexplode("secrets").alias("position", "s")).select("doc_id", "position", "s.value", "s.score")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+    """Every embedding on the ``components`` directions of largest variance, scaled
+    to variance one, with a row per direction."""
+    vectors = whitening.whole_vectors(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    fitted = whitening.fit_whitening(vectors, components)
+    error = whitening.whitening_error(vectors, fitted)
+    shares = F.array(*[F.lit(float(e / fitted.total)) for e in fitted.eigenvalues]).cast("array<double>")
+    rows = whitening.whiten(vectors, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+                       F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents closest in wording to each item of the benchmark."""
+    return lexical_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def tokenize_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """How many tokens each document has, and digests of their ids and of the text
+    that they decode to.  ``ranks_path`` names the vocabulary; by default it is a
+    file of the folder that ``TOKENIZER_DIR`` names."""
+    ranks = byte_pairs.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    decoded = byte_pairs.decode_tokens(byte_pairs.encode_texts(docs, ranks).drop("text"), ranks)
+    ids = F.array_join(F.col("tokens").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -61,8 +61,9 @@ def chunks(texts: Sequence[str | None], size: int = CHUNK_BYTES) -> Iterator[tup
         yield first, held
 
 
-def word_starts(texts: list[bytes], fold_latin: bool = False):
-    """With ``fold_latin``, letters such as É count as é too.
+def word_starts(texts: list[bytes], fold_latin: bool = False, gaps: np.ndarray = _GAPS):
+    """With ``fold_latin``, letters such as É count as é too.  ``gaps`` tells for
+    each byte value whether it separates words (a space must).
 
     Returns the joined bytes of ``texts``, where words start and end in them, where
     each text's words start (one more entry than there are texts), and a
@@ -74,7 +75,7 @@ def word_starts(texts: list[bytes], fold_latin: bool = False):
         data = data.copy()
         data[capital] += 0x20
     inside = np.zeros(n + 1, dtype=np.int8)
-    inside[1:] = ~_GAPS[data]
+    inside[1:] = ~gaps[data]
     change = np.diff(inside)
     starts, ends = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
     sums = np.zeros(n + 1, dtype=np.uint64)
