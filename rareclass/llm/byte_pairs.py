@@ -34,8 +34,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 #: Characters or tokens that one SQL statement handles (a longer text is still
 #: handled whole), and the distinct words after which a partition starts anew.
-CHUNK = 1 << 21
+CHUNK = 1 << 20
 REMEMBERED_WORDS = 1 << 19
+#: Bytes from which a word counts as long.
+LONG = 64
+#: Memory that the DuckDB of one task may take.
+MEMORY = "400MB"
 
 _SETUP = """
 CREATE OR REPLACE TABLE merges AS
@@ -46,25 +50,13 @@ CREATE OR REPLACE TABLE early AS FROM merges WHERE id < greatest(l, r);
 CREATE OR REPLACE TABLE known (word INTEGER, ids INTEGER[]);
 """
 
-# Words that are a token, and the bytes of all others.
-_START = """
-CREATE OR REPLACE TEMP TABLE word AS
-SELECT w.word, w.token, v.id, length(w.token) > 128 AS long FROM new_words w LEFT JOIN vocabulary v USING (token);
-INSERT INTO known SELECT word, [id] FROM word WHERE id IS NOT NULL;
-CREATE OR REPLACE TEMP TABLE byte AS
-SELECT b.word, b.pos, v.id, long
-FROM (SELECT word, long, unnest(range(0, length(token) // 2)) AS pos, token FROM word WHERE id IS NULL) b
-JOIN vocabulary v ON v.token = b.token[2 * pos + 1:2 * pos + 2];
-"""
-
 # A step contracts the leftmost pair of the lowest rank in each word.  Every row knows
 # its right neighbour, so that no step sorts; the three numbers that name a pair are
 # packed into one, whose minimum is the pair to contract.
 _CONTRACT = """
 INSERT INTO known
 WITH RECURSIVE part (word, pos, id, next, next_pos, step) AS (
-    SELECT word, pos, id, lead(id) OVER w, lead(pos) OVER w, 0
-    FROM byte WHERE NOT long WINDOW w AS (PARTITION BY word ORDER BY pos)
+    SELECT word, pos, id, next, next_pos, 0 FROM bytes
     UNION ALL
     (WITH
     lowest AS (
@@ -84,7 +76,7 @@ FROM part JOIN (SELECT word, max(step) AS step FROM part GROUP BY word) USING (w
 _CONTRACT_LONG = """
 INSERT INTO known
 WITH RECURSIVE part (word, pos, id) USING KEY (word, pos) AS (
-    SELECT word, pos, id FROM byte WHERE long
+    SELECT word, pos, id FROM bytes
     UNION
     (WITH
     pair AS (
@@ -131,9 +123,11 @@ class _Partition:
     """The DuckDB and the known words of one partition."""
 
     def __init__(self, ranks: list[tuple[str, int]]) -> None:
-        self.db = duckdb.connect(config={"threads": 1})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": MEMORY})
         self.db.register("tokens", pa.table({"token": [t for t, _ in ranks], "id": pa.array([i for _, i in ranks], pa.int32())}))
         self.db.execute("CREATE TABLE vocabulary AS FROM tokens")
+        self.ids = {bytes.fromhex(token): i for token, i in ranks}
+        self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], dtype=np.int32)
         self.words: dict[str, int] = {}
 
     def encode(self, words_of: list[list[str]]) -> pa.Array:
@@ -144,12 +138,31 @@ class _Partition:
         distinct = pa.array(chain.from_iterable(words_of), pa.string()).dictionary_encode()
         before = len(self.words)
         numbers = [self.words.setdefault(w, len(self.words)) for w in distinct.dictionary.to_pylist()]
-        new = [w.encode().hex() for w in islice(self.words, before, None)]
-        self.db.register("new_words", pa.table({"word": np.arange(before, before + len(new), dtype=np.int32), "token": pa.array(new, pa.string())}))
-        for statement in (_START, _CONTRACT, _CONTRACT_LONG):
-            self.db.execute(statement)
+        self._learn([(number, w.encode()) for number, w in enumerate(islice(self.words, before, None), before)])
         return self._joined(_TOKENS, [len(words) for words in words_of], word=pa.array(numbers, pa.int32()).take(distinct.indices))
 
+    def _learn(self, words: list[tuple[int, bytes]]) -> None:
+        """Adds the tokens of new words to the table ``known``."""
+        whole = [(number, [self.ids[w]]) for number, w in words if w in self.ids]
+        self.db.register("whole", pa.table({"word": pa.array([n for n, _ in whole], pa.int32()), "ids": pa.array([i for _, i in whole], pa.list_(pa.int32()))}))
+        self.db.execute("INSERT INTO known FROM whole")
+        for statement, fits in ((_CONTRACT, lambda w: len(w) <= LONG), (_CONTRACT_LONG, lambda w: len(w) > LONG)):
+            some = [(number, w) for number, w in words if w not in self.ids and fits(w)]
+            if some:
+                self.db.register("bytes", self._bytes(some))
+                self.db.execute(statement)
+
+    def _bytes(self, words: list[tuple[int, bytes]]) -> pa.Table:
+        """A row per byte, with the byte that follows it in its word."""
+        sizes = np.array([len(w) for _, w in words])
+        ids = self.byte_ids[np.frombuffer(b"".join(w for _, w in words), dtype=np.uint8)]
+        ends = np.cumsum(sizes)
+        pos = (np.arange(len(ids)) - np.repeat(ends - sizes, sizes)).astype(np.int32)
+        last = np.zeros(len(ids), dtype=bool)
+        last[ends - 1] = True
+        return pa.table({"word": np.repeat(np.array([n for n, _ in words], dtype=np.int32), sizes), "pos": pos, "id": ids,
+                         "next": pa.array(np.roll(ids, -1), mask=last), "next_pos": pa.array(pos + 1, mask=last)})
+
     def decode(self, tokens: pa.ListArray) -> pa.Array:
         """The bytes that lists of token ids stand for."""
         return self._joined(_DECODE, pc.fill_null(pc.list_value_length(tokens), 0), id=tokens.flatten())
@@ -167,8 +180,8 @@ def _slices(sizes: np.ndarray) -> list[tuple[int, int]]:
     return list(zip([0, *edges], [*edges, len(sizes)]))
 
 
-def _mapped(df: DataFrame, source: str, into: str, kind: DataType, ranks: list[tuple[str, int]], size_of, convert) -> DataFrame:
-    """``df`` with the column ``into``, which ``convert`` makes of ``source``."""
+def _mapped(df: DataFrame, source: str, into: dict[str, DataType], ranks: list[tuple[str, int]], size_of, convert) -> DataFrame:
+    """``df`` with the columns ``into``, which ``convert`` makes of ``source``."""
     ship_package(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
@@ -177,28 +190,33 @@ def _mapped(df: DataFrame, source: str, into: str, kind: DataType, ranks: list[t
         for batch in batches:
             for a, b in _slices(pc.fill_null(size_of(batch.column(1)), 0).to_numpy()) if batch.num_rows else ():
                 part = batch.slice(a, b - a)
-                yield pa.RecordBatch.from_arrays([part.column(0), convert(partition, part.column(1))], ["row", "made"])
+                yield pa.RecordBatch.from_arrays([part.column(0), *convert(partition, part.column(1))], ["row", *into])
 
-    rows = df.select(F.struct(F.lit(0), *[F.col(f"`{c}`") for c in df.columns if c != into]).alias("row"), F.col(source))
-    schema = StructType([rows.schema["row"], StructField("made", kind)])
-    made = rows.mapInArrow(run, schema)
-    return made.select(*[F.col(f"row.`{c}`") for c in df.columns if c != into], F.col("made").alias(into))
+    kept = [c for c in df.columns if c not in into]
+    rows = df.select(F.struct(F.lit(0), *[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(source))
+    made = rows.mapInArrow(run, StructType([rows.schema["row"], *[StructField(name, kind) for name, kind in into.items()]]))
+    return made.select(*[F.col(f"row.`{c}`") for c in kept], *[F.col(f"`{c}`") for c in into])
 
 
 def encode_texts(docs: DataFrame, ranks: list[tuple[str, int]], text: str = "text", into: str = "tokens",
-                 pattern: str = PATTERN) -> DataFrame:
-    """``docs`` with the token ids of its column ``text`` as ``into`` (array<int>).
+                 decoded: str | None = None, pattern: str = PATTERN) -> DataFrame:
+    """``docs`` with the token ids of its column ``text`` as ``into`` (array<int>)
+    and, if asked for, the bytes that they decode to as ``decoded`` (binary).
 
     ``ranks`` comes from :func:`read_ranks` and must hold all 256 single bytes.
     A null or empty text has no tokens.  Every row is encoded on its own, so
-    repeated rows and ids stay; a column named ``into`` is replaced."""
+    repeated rows and ids stay; columns of the same names are replaced."""
     split = regex.compile(pattern).findall
-    return _mapped(docs, text, into, ArrayType(IntegerType()), ranks, pc.utf8_length,
-                   lambda partition, texts: partition.encode([split(t or "") for t in texts.to_pylist()]))
+
+    def convert(partition: _Partition, texts: pa.Array) -> list[pa.Array]:
+        tokens = partition.encode([split(t or "") for t in texts.to_pylist()])
+        return [tokens, partition.decode(tokens)] if decoded else [tokens]
+
+    columns = {into: ArrayType(IntegerType())} | ({decoded: BinaryType()} if decoded else {})
+    return _mapped(docs, text, columns, ranks, pc.utf8_length, convert)
 
 
 def decode_tokens(docs: DataFrame, ranks: list[tuple[str, int]], tokens: str = "tokens", into: str = "decoded") -> DataFrame:
     """``docs`` with the bytes of its token ids as ``into`` (binary; no bytes for
     null or no tokens).  Ids that the vocabulary lacks stand for nothing."""
-    return _mapped(docs, tokens, into, BinaryType(), ranks, pc.list_value_length,
-                   lambda partition, ids: partition.decode(ids))
+    return _mapped(docs, tokens, {into: BinaryType()}, ranks, pc.list_value_length, lambda partition, ids: [partition.decode(ids)])

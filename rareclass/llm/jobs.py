@@ -148,7 +148,7 @@ def tokenize_documents(spark: SparkSession, data_dir: str, ranks_path: str | Non
     file of the folder that ``TOKENIZER_DIR`` names."""
     ranks = byte_pairs.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = byte_pairs.decode_tokens(byte_pairs.encode_texts(docs, ranks).drop("text"), ranks)
+    decoded = byte_pairs.encode_texts(docs, ranks, decoded="decoded")
     ids = F.array_join(F.col("tokens").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -22,14 +22,14 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark, ranks):
              "".join(r.choices("abcdefghij", k=2000))] + ["".join(r.choices(alphabet, k=r.randrange(80))) for _ in range(300)]
     rows = [(i, t, "kept") for i, t in enumerate(texts)] + [(0, None, "kept"), (4, texts[4], "kept")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, tokens string")
-    encoded = byte_pairs.encode_texts(docs, ranks, into="ids")
+    encoded = byte_pairs.encode_texts(docs, ranks, into="ids", decoded="same")
     got = byte_pairs.decode_tokens(encoded, ranks, "ids").collect()
     library = tiktoken.Encoding("test", pat_str=byte_pairs.PATTERN, mergeable_ranks={bytes.fromhex(t): i for t, i in ranks}, special_tokens={})
     assert len(got) == len(rows)
     for row in got:
         text = texts[row["doc_id"]] or ""
         assert row["ids"] == library.encode_ordinary(text), text[:50]
-        assert bytes(row["decoded"]) == text.encode() and row["tokens"] == "kept"
+        assert bytes(row["decoded"]) == bytes(row["same"]) == text.encode() and row["tokens"] == "kept"
 
 
 def test_known_words_are_forgotten_at_the_limit(spark, ranks, monkeypatch):
