@@ -37,9 +37,8 @@ def _share(parts: int, which: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts)) == which
 
 
-def _learnable(spark: SparkSession, data_dir: str, label: str, held_out: Column) -> DataFrame:
-    labels = _table(spark, data_dir, "labels").where(F.col(label).isNotNull() & ~held_out).select("doc_id", label)
-    return _table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+def _texts_and_labels(spark: SparkSession, data_dir: str, held_out: Column) -> tuple[DataFrame, DataFrame]:
+    return _table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "labels").where(~held_out)
 
 
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +62,7 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learnt from labelled ones."""
     held_out = _share(4, 2)
-    ranking = quality_ranking.fit_ranking(_learnable(spark, data_dir, "quality", held_out))
+    ranking = quality_ranking.fit_ranking(*_texts_and_labels(spark, data_dir, held_out))
     scored = quality_ranking.score_quality(_table(spark, data_dir, "documents").select("doc_id", "text"), ranking)
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= quality_ranking.ACCEPT).cast("int").alias("predicted"))
@@ -75,8 +74,8 @@ def judge_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "addresses")
     extract_pages(spark, data_dir).where("text != ''").write.parquet(f"{work}/texts")
     texts = spark.read.parquet(f"{work}/texts")
-    ranking = quality_ranking.fit_ranking(_learnable(spark, data_dir, "quality", F.lit(False)))
-    model = toxicity.fit_toxicity(_learnable(spark, data_dir, "toxic", F.lit(False)))
+    ranking = quality_ranking.fit_ranking(*_texts_and_labels(spark, data_dir, F.lit(False)))
+    model = toxicity.fit_toxicity(*_texts_and_labels(spark, data_dir, F.lit(False)))
     poor = (F.col("score") < quality_ranking.ACCEPT) & F.lit(any(ranking.weights))
     toxic = toxicity.score_toxicity(texts.withColumnRenamed("page_id", "doc_id"), model).where(F.col("score") >= TOXIC)
     judged = quality_ranking.score_quality(texts, ranking).select("page_id", "url", poor.alias("poor")).join(
@@ -94,7 +93,7 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document and the sentences behind it."""
     held_out = _share(3, 1)
-    model = toxicity.fit_toxicity(_learnable(spark, data_dir, "toxic", held_out))
+    model = toxicity.fit_toxicity(*_texts_and_labels(spark, data_dir, held_out))
     scored = toxicity.score_toxicity(_table(spark, data_dir, "documents"), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"),
                          "toxic_sentences")

@@ -5,8 +5,11 @@ logistic function of its terms, and a document is toxic unless all of its
 sentences are harmless: ``1 - prod(1 - p)`` (noisy-or).  Only documents carry
 labels; training through the noisy-or finds the sentences.
 
-Terms are the first 4 to 10 bytes of words in lower case, so that inflected and
-compound forms share terms.  A sentence without a known term has chance 0.
+Terms are, in lower case, whole words, the first 4 to 10 bytes of words, so that
+inflected and compound forms share terms, and all runs of 6 bytes further inside
+words, for late parts of compounds and scripts without spaces.  A sentence without a
+known term has chance 0.  Terms are counted in Spark tasks; the fit itself sees only
+numbers of the terms that it keeps.
 """
 
 from __future__ import annotations
@@ -19,10 +22,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rareclass.llm.labelled import draw_labelled
 from rareclass.llm.words import chunks, word_starts
 from rareclass.session import ship_package
 
 LENGTHS = (4, 5, 6, 7, 8, 10)
+INSIDE = 6
+#: Distinct terms that a task counts before it passes them on.
+HELD_TERMS = 1 << 20
 
 
 class Toxicity(NamedTuple):
@@ -41,8 +48,8 @@ class _Sentences(NamedTuple):
 
 def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, _Sentences]:
     """Term hashes, the sentence of each, and the sentences of ``texts``."""
-    data, starts, ends, at, prefix = word_starts(texts, fold_latin=True)
-    doc = np.repeat(np.arange(len(texts)), np.diff(at))
+    data, starts, ends, first, prefix = word_starts(texts, fold_latin=True)
+    doc = np.repeat(np.arange(len(texts)), np.diff(first))
     if not len(starts):
         none = np.zeros(0, dtype=np.int64)
         return none.astype(np.uint64), none, _Sentences(none, none, none)
@@ -51,7 +58,11 @@ def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, _Sentences]:
     new = np.ones(len(starts), dtype=bool)
     new[1:] = stops[:-1] | (doc[1:] != doc[:-1]) | (newlines[starts[1:]] != newlines[ends[:-1]])
     sentence = np.cumsum(new) - 1
-    hashes, owners = [], []
+    hashes, owners = [prefix(starts, ends)], [sentence]
+    inner = np.maximum(ends - starts - INSIDE, 0)
+    at = np.repeat(starts + 1 - np.cumsum(inner) + inner, inner) + np.arange(inner.sum())
+    hashes.append(prefix(at, at + INSIDE) ^ np.uint64(1))
+    owners.append(np.repeat(sentence, inner))
     for n in LENGTHS:
         long_enough = np.flatnonzero(ends - starts >= n)
         hashes.append(prefix(starts[long_enough], starts[long_enough] + n) ^ np.uint64(n))
@@ -72,41 +83,68 @@ def _known(terms: np.ndarray, hashes: np.ndarray, owners: np.ndarray) -> tuple[n
     return pairs // len(terms), pairs % len(terms)
 
 
-def fit_toxicity(labelled: DataFrame, label: str = "toxic", max_rows: int = 4000, max_terms: int = 4000,
+def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Toxic and clean documents with each term, as far as a task has seen them."""
+    held = pd.DataFrame({"term": [], "toxic": [], "clean": []}).astype("int64")
+    for batch in batches:
+        y = batch["y"].to_numpy()
+        for first, texts in chunks(batch["text"].tolist()):
+            hashes, owners, sentences = _terms(texts)
+            doc = sentences.doc[owners] if len(owners) else owners
+            rows = pd.DataFrame({"term": hashes.view(np.int64), "doc": doc}).drop_duplicates()
+            toxic = y[first + rows["doc"].to_numpy()].astype("int64")
+            found = pd.DataFrame({"term": rows["term"], "toxic": toxic, "clean": 1 - toxic})
+            held = pd.concat([held, found]).groupby("term", as_index=False).sum()
+            if len(held) > HELD_TERMS:
+                yield held
+                held = held.iloc[:0]
+    yield held
+
+
+def _located(terms: np.ndarray):
+    """Which kept terms the sentences of each document have."""
+    def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first, texts in chunks(batch["text"].tolist()):
+                hashes, owners, sentences = _terms(texts)
+                s, t = _known(terms, hashes, owners)
+                if len(s):
+                    yield pd.DataFrame({"doc": batch["draw"].to_numpy()[first + sentences.doc[s]], "sentence": s, "term": t})
+    return locate
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame | None = None, label: str = "toxic", max_rows: int = 4000, max_terms: int = 4000,
                  min_docs: int = 3, seed: int = 7, steps: int = 400) -> Toxicity:
-    """Learns from ``doc_id``, ``text`` and a 0/1 ``label``.
+    """Learns from the texts of ``docs`` and the 0/1 ``label`` that ``labels`` (by
+    default ``docs`` itself) gives for their ``doc_id``.
 
     The fit uses at most ``max_rows`` documents of each class, chosen by a
     hash of the id, and keeps the ``max_terms`` terms that lean most towards
     toxic documents and occur in at least ``min_docs`` of them.  With no toxic
     label every document scores 0."""
-    known = labelled.where(F.col(label).isin(0, 1)).select("text", F.col(label).alias("y"), F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
-    rows = [r for y in (1, 0) for r in known.where(F.col("y") == y).orderBy("draw").limit(max_rows).collect()]
-    y = np.array([r["y"] for r in rows], dtype=float)
+    ship_package(docs.sparkSession)
+    rows = draw_labelled(docs, docs if labels is None else labels, label, max_rows, seed).rows
+    known = {r["draw"]: r["y"] for r in rows.select("draw", "y").collect()}
+    y = np.array(list(known.values()), dtype=float)
     nothing = Toxicity(np.zeros(0, dtype=np.uint64), np.zeros(0), 0.0)
     if not y.sum():
         return nothing
-    hashes, owners, docs, sentences = [], [], [], 0
-    for first, held in chunks([r["text"] for r in rows]):
-        h, o, s = _terms(held)
-        hashes.append(h)
-        owners.append(o + sentences)
-        docs.append(s.doc + first)
-        sentences += len(s.doc)
-    h, o, doc = np.concatenate(hashes), np.concatenate(owners), np.concatenate(docs)
-    terms, index = np.unique(h, return_inverse=True)
-    held_by = np.unique(index.astype(np.int64) * len(rows) + doc[o])
-    of_term, in_toxic = held_by // len(rows), y[held_by % len(rows)]
-    toxic = np.bincount(of_term, weights=in_toxic, minlength=len(terms))
-    clean = np.bincount(of_term, weights=1 - in_toxic, minlength=len(terms))
-    rate = np.log((toxic + 0.1) / (y.sum() + 0.2)) - np.log((clean + 0.1) / ((1 - y).sum() + 0.2))
-    lean = np.where((toxic >= min_docs) & (rate > 1.5), rate * np.sqrt(toxic), -1)
-    keep = np.sort(np.argsort(-lean)[:max_terms][np.sort(-lean)[:max_terms] < 0])
-    if not len(keep):
+    counts = rows.select("text", "y").mapInPandas(_counted, "term long, toxic long, clean long").groupBy("term").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(F.col("toxic") >= min_docs)
+    share = lambda c, n: F.log((F.col(c) + 0.1) / F.lit(float(n) + 0.2))
+    rated = counts.withColumn("rate", share("toxic", y.sum()) - share("clean", (1 - y).sum())).where("rate > 1.5")
+    kept = rated.orderBy(F.desc(F.col("rate") * F.sqrt("toxic")), "term").limit(max_terms).select("term", "rate").collect()
+    if not kept:
         return nothing
-    terms, start = terms[keep], rate[keep]
-    s, t = _known(terms, h, o)
-    weights, bias = _noisy_or(s, t, doc, y, np.minimum(start, 3) / len(LENGTHS), steps)
+    terms, rates = np.array([r["term"] for r in kept]).view(np.uint64), np.array([r["rate"] for r in kept])
+    order = np.argsort(terms)
+    terms, rates = terms[order], rates[order]
+    found = rows.select("draw", "text").mapInPandas(_located(terms), "doc long, sentence long, term int").toPandas()
+    number = {draw: i for i, draw in enumerate(known)}
+    sentence = found.groupby(["doc", "sentence"]).ngroup().to_numpy()
+    doc = np.zeros(sentence.max() + 1, dtype=np.int64)
+    doc[sentence] = found["doc"].map(number)
+    weights, bias = _noisy_or(sentence, found["term"].to_numpy(), doc, y, np.minimum(rates, 3) / len(LENGTHS), steps)
     return Toxicity(terms, weights, bias)
 
 
