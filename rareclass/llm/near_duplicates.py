@@ -160,7 +160,10 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
         _prefixes(counters, width, percent),
         "doc_id long, n long, h1 long, h2 long, prefix_key long, prefix array<long>"), "sets")
     some = sets.where("n > 0")
-    groups = some.groupBy("n", "prefix_key").agg(F.min("doc_id").alias("g"), F.first("prefix").alias("prefix"))
+    # Most groups are one document, so only the others' ids are gathered, not all prefixes.
+    several = written(some.groupBy("n", "prefix_key").agg(F.min("doc_id").alias("g"), F.max("doc_id").alias("last")).where("g != last"), "several")
+    groups = some.join(several.select("n", "prefix_key", "g"), ["n", "prefix_key"], "left").where("g is null or g = doc_id").select(
+        F.col("doc_id").alias("g"), "n", "prefix")
     shared = written(_meetings(groups), "shared")
 
     classes = written(some.groupBy("n", "prefix_key", "h1", "h2").agg(F.min("doc_id").alias("c")), "classes")
@@ -195,13 +198,19 @@ def _meetings(groups: DataFrame) -> DataFrame:
     return met.where("others").select("token", "g", "n", "pos", "centre")
 
 
-def _plausible(met: DataFrame, percent: int) -> DataFrame:
+def _plausible(met: DataFrame, percent: int, all_common: bool = False) -> DataFrame:
     """Of pairs ``(a, na, pa, b, nb, pb)``, one row per common prefix shingle
     and its positions, the pairs ``(a, b, common)`` that can still be similar:
-    after the last common shingle, all the rest of the smaller side may match."""
+    after the last common shingle, all the rest of the smaller side may match.
+    Where ``met`` has ``all_common`` prefix shingles of similar pairs, two texts that
+    share one passage are told from two similar ones by how many these are."""
     pairs = met.groupBy("a", "b", "na", "nb").agg(
         F.count("*").alias("common"), F.max("pa").alias("pa"), F.max("pb").alias("pb"))
     most = F.col("common") + F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) - 1
+    if all_common:
+        # What follows the prefix that ends first in the common order is all that may still match.
+        after = F.greatest(*[F.ceil(F.lit(percent) * F.col(n) / 100) - 1 for n in ("na", "nb")])
+        most = F.least(most, F.col("common") + after)
     return pairs.where(F.lit(100 + percent) * most >= F.lit(percent) * (F.col("na") + F.col("nb"))).select("a", "b", "common")
 
 
@@ -263,4 +272,4 @@ def _other_pairs(shared: DataFrame, members: DataFrame, found: DataFrame, percen
     met = pairs.select(F.col("l.token").alias("token"), F.least(*ends).alias("s"), F.greatest(*ends).alias("t")).select(
         "token", F.col("s.g").alias("a"), F.col("s.n").alias("na"), F.col("s.p").alias("pa"),
         F.col("t.g").alias("b"), F.col("t.n").alias("nb"), F.col("t.p").alias("pb")).dropDuplicates(["a", "b", "token"])
-    return _plausible(met, percent).select("a", "b")
+    return _plausible(met, percent, all_common=True).select("a", "b")
