@@ -141,12 +141,23 @@ def roc_auc(df: DataFrame, label: str = "fraud", score: str = "score") -> DataFr
     return _auc_row(agg)
 
 
-def _auc_row(agg: DataFrame) -> DataFrame:
+def roc_auc_by(df: DataFrame, by: str, label: str = "fraud", score: str = "score") -> DataFrame:
+    """:func:`roc_auc` of every group of rows: ``(by, auc, n_pos, n_neg)``."""
+    g = df.groupBy(by, F.col(score).alias("s")).agg(
+        F.count_if(F.col(label) == 1).cast("bigint").alias("pos"), F.count_if(F.col(label) != 1).cast("bigint").alias("neg"))
+    ranked = running_totals(g, ["s"], monotone_bucket(F.col("s"), 4096), ["pos"], group=by)
+    agg = ranked.groupBy(by).agg(
+        F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") * F.lit(0.5))).alias("above"),
+        F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
+    return _auc_row(agg, by)
+
+
+def _auc_row(agg: DataFrame, *by: str) -> DataFrame:
     # ``above`` sums, per negative, the positives scored below it plus half the ties;
     # the AUC counts pairs the other way round, so it is 1 - above / (P N).
     pn = F.col("n_pos").cast("double") * F.col("n_neg").cast("double")
     auc = F.when(pn > 0, F.lit(1.0) - F.col("above") / pn)
-    return agg.select(auc.alias("auc"), F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
+    return agg.select(*by, auc.alias("auc"), F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
                       F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"))
 
 
