@@ -203,7 +203,7 @@ def oversample_weights(df: DataFrame, targets: dict[int, int], label: str = LABE
 
 
 def row_subsample(df: DataFrame, key: str = KEY, n_trees: int = 10, fraction: float = 0.5,
-                  seed=42) -> DataFrame:
+                  seed=42, key_type: str = "bigint") -> DataFrame:
     """Bootstrap draws per tree: ``(tree, key, weight)``.
 
     Each tree makes exactly ``round(fraction * n)`` draws with replacement;
@@ -215,7 +215,7 @@ def row_subsample(df: DataFrame, key: str = KEY, n_trees: int = 10, fraction: fl
     h = seeded_hash(f"{seed}/rows", key)
     ranked = running_totals(df.select(key, h.alias("_h")), ["_h", key], hash_bucket(F.col("_h")))
     if n == 0 or draws_per_tree == 0:
-        return spark.createDataFrame([], f"tree int, {key} bigint, weight int")
+        return spark.createDataFrame([], f"tree int, {key} {key_type}, weight int")
     ids = spark.range(n_trees * draws_per_tree)
     tree = (F.col("id") / F.lit(draws_per_tree)).cast("long").cast("int")
     draws = (
