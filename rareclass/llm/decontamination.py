@@ -19,6 +19,7 @@ from typing import NamedTuple
 import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rareclass.session import ship_package
 
@@ -128,7 +129,10 @@ def find_test_items(docs: DataFrame, items: DataFrame, edit_share: float = 0.05,
               if len(t := plain(r["text"])) >= min_chars)
     found = [docs.select("doc_id", "text").mapInPandas(_searched(spark.sparkContext.broadcast(block)), _FOUND)
              for block in _blocks(source)]
-    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], _FOUND)
+    if not found:
+        return spark.createDataFrame([], _FOUND)
+    best = F.min(F.struct("edits", "passage")).alias("best")
+    return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.edits", "best.passage")
 
 
 def _blocks(items: Iterable[Item]) -> Iterator[list[Item]]:

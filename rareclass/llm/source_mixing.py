@@ -103,18 +103,20 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, target_entropy
         (F.col("rest") - F.col("cut.upto") + F.col("cut.words")).alias("left_words"))
     plan.write.parquet(f"{work}/plan")
 
-    columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("block", "place")]
-    rows = docs.select(*columns, bucket.alias("_bucket"), draw.alias("_draw")).join(
-        spark.read.parquet(f"{work}/plan"), F.expr("source <=> _source"))
+    # The given columns travel as one, whatever their names.
+    columns = [c for c in docs.columns if c not in ("block", "place")]
+    rows = docs.select("doc_id", F.col("source").alias("_of"), n_words.alias("_words"), bucket.alias("_bucket"), draw.alias("_draw"),
+                       F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row")).join(
+        spark.read.parquet(f"{work}/plan"), F.expr("_of <=> _source"))
     inner = rows.where("_bucket != cut_bucket").withColumn("more", F.col("_bucket") < F.col("cut_bucket"))
-    before = F.sum(n_words).over(Window.partitionBy("_source", "_bucket").orderBy("_draw", "doc_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)) - n_words
+    before = F.sum("_words").over(Window.partitionBy("_source", "_bucket").orderBy("_draw", "doc_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)) - F.col("_words")
     edge = rows.where("_bucket = cut_bucket").withColumn("more", before < F.col("left_words"))
     times = F.col("full") + F.coalesce("more", F.lit(False)).cast("int")
     blocks = F.when(times > 0, F.sequence(F.lit(0), times - 1))
     drawn = inner.union(edge).withColumn("block", F.explode(blocks))
     width = F.least(F.col("rounds") - F.col("block"), F.lit(1.0))
-    return drawn.select(*columns, "block", ((F.col("block") + _fraction(seed) * width) / F.col("rounds")).alias("place"))
+    return drawn.select(*[F.col(f"_row.`{c}`") for c in columns], "block", ((F.col("block") + _fraction(seed) * width) / F.col("rounds")).alias("place"))
 
 
 def _fraction(seed: int) -> Column:

@@ -273,3 +273,23 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, small_dir, stage):
         out = run(spark, table, small_dir)
         assert out.columns[:5] == docs.columns and out.count() <= 2 * table.count()
         assert not table.count() or 50 in {r["doc_id"] for r in out.collect()}, name
+
+
+@pytest.mark.parametrize("stage", range(5))
+def test_pipeline_stages_keep_other_columns(spark, small_dir, stage):
+    import corpus_pipeline
+
+    names = ["quality", "secrets", "full", "rounds", "more", "cut_bucket", "_bucket", "_draw", "_source", "left_words", "a.b"]
+    rows = [(i, " ".join(prose(i, 50)), "en", "s", 7, *names) for i in range(3)] + [(9, None, "en", "s", 0, *names)]
+    schema = "doc_id long, text string, lang string, source string, n_chars int, " + ", ".join(f"`{n}` string" for n in names)
+    out = corpus_pipeline.STAGES[stage][1](spark, spark.createDataFrame(rows, schema), small_dir).collect()
+    assert {r["doc_id"] for r in out} >= {0, 1, 2}
+    assert all(tuple(r)[5:5 + len(names)] == tuple(names) for r in out)
+    assert all(r["n_chars"] == 0 for r in out if r["text"] is None)
+
+
+def test_a_repeated_document_holds_an_item_once(spark):
+    item = " ".join(prose(9, 40))
+    docs = spark.createDataFrame([(1, item), (1, item), (1, "x" + item)], DOCS)
+    found = decontamination.find_test_items(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [(r["doc_id"], r["item_id"], r["edits"]) for r in found] == [(1, 7, 0)]
