@@ -34,7 +34,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 #: Characters or tokens that one SQL statement handles (a longer text is still
 #: handled whole), and the distinct words after which a partition starts anew.
-CHUNK = 1 << 20
+CHUNK = 1 << 21
 REMEMBERED_WORDS = 1 << 19
 #: Bytes from which a word counts as long.
 LONG = 64
@@ -119,29 +119,6 @@ def read_ranks(path: str) -> list[tuple[str, int]]:
         return [(base64.b64decode(token).hex(), int(rank)) for token, rank in map(bytes.split, lines) if token]
 
 
-class _Splitter:
-    """Splits texts into words.  Where spaces stand alone, a word starts at each of
-    them, so what follows a space is split once and remembered."""
-
-    def __init__(self, pattern: str) -> None:
-        self.find = regex.compile(pattern).findall
-        self.spaces_meet = regex.compile(r" \s|\s ").search
-        self.known: dict[str, list[str]] = {}
-
-    def __call__(self, text: str) -> list[str]:
-        if self.spaces_meet(text):
-            return self.find(text)
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        first, *rest = text.split(" ")
-        words = self.find(first)
-        for part in rest:
-            if (found := self.known.get(part)) is None:
-                found = self.known[part] = self.find(" " + part)
-            words += found
-        return words
-
-
 class _Partition:
     """The DuckDB and the known words of one partition."""
 
@@ -227,14 +204,11 @@ def encode_texts(docs: DataFrame, ranks: list[tuple[str, int]], text: str = "tex
     and, if asked for, the bytes that they decode to as ``decoded`` (binary).
 
     ``ranks`` comes from :func:`read_ranks` and must hold all 256 single bytes.
-    ``pattern`` must start a new word at a space between two other characters.
     A null or empty text has no tokens.  Every row is encoded on its own, so
     repeated rows and ids stay; columns of the same names are replaced."""
-    split = None
+    split = regex.compile(pattern).findall
 
     def convert(partition: _Partition, texts: pa.Array) -> list[pa.Array]:
-        nonlocal split
-        split = split or _Splitter(pattern)
         tokens = partition.encode([split(t or "") for t in texts.to_pylist()])
         return [tokens, partition.decode(tokens)] if decoded else [tokens]
 
