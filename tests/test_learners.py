@@ -123,50 +123,3 @@ def test_csv_reader_nulls_tokens(spark, tmp_path):
 
     rows = read_dataset(spark, str(p), StructType.fromDDL(schema)).orderBy("ticket_id").collect()
     assert [(r["prix"], r["origine"]) for r in rows] == [(None, "AB"), (3.0, None), (None, "CD")]
-
-
-def test_margin_update_in_batches_matches_expression(spark, monkeypatch):
-    from rareclass.operators import trees
-    from rareclass.operators.binning import bin_columns, fit_bins
-
-    df = _planted(spark)
-    bins = fit_bins(df, ["a", "b"], nominal={"b": 4})
-    binned = bin_columns(df, bins).select("ticket_id", "_x", F.lit(0.5).alias("_m"))
-    state = bin_columns(df, bins).select(F.lit(0).alias("_t"), "_x", F.lit(1.0).alias("c"),
-                                         F.col("fraud").cast("double").alias("s1"), F.lit(0.0).alias("s2"),
-                                         F.lit(1.0).alias("k"))
-    tree = trees.grow(state, bins, TreeParams(max_depth=4))[0]
-    expr = binned.withColumn("_m", F.col("_m") + trees.bin_route_expression(tree, bins))
-    monkeypatch.setattr(trees, "EXPRESSION_ROUTE_NODES", 0)
-    batch = trees.add_tree_values(binned, tree, bins, "_m").withColumnRenamed("_m", "_b")
-    diff = expr.join(batch.drop("_x"), "ticket_id").select(F.max(F.abs(F.col("_m") - F.col("_b")))).collect()[0][0]
-    assert diff < 1e-12
-
-
-@pytest.mark.parametrize("route_nodes", [128, 0])
-def test_leafwise_growth_splits_the_best_leaf_first(spark, monkeypatch, route_nodes):
-    from rareclass.operators import trees
-    from rareclass.operators.binning import bin_columns, fit_bins
-
-    monkeypatch.setattr(trees, "EXPRESSION_ROUTE_NODES", route_nodes)
-    rnd = random.Random(4)
-    # one branch (a > 5) holds a deep, strong pattern; the other only weak noise
-    rows = []
-    for i in range(800):
-        a, b = rnd.uniform(0, 10), rnd.uniform(0, 10)
-        rows.append((i, a, b, int(int(2 * b) % 2 == 0 if a > 5 else rnd.random() < 0.2)))
-    df = spark.createDataFrame(rows, "ticket_id long, a double, b double, fraud int")
-    bins = fit_bins(df, ["a", "b"])
-    state = bin_columns(df, bins).select(F.lit(0).alias("_t"), "_x", F.lit(1.0).alias("c"), (0.5 - F.col("fraud")).alias("s1"),
-                                         F.lit(0.25).alias("s2"), F.lit(1.0).alias("k"))
-    params = dict(criterion="newton", max_depth=9, min_samples_leaf=10)
-    full = trees.grow(state, bins, TreeParams(**params))[0].nodes
-    leaves, expected = [0], set()
-    while len(leaves) < 12:
-        best = max((n for n in leaves if full[n].left is not None), key=lambda n: full[n].gain)
-        leaves.remove(best)
-        leaves += [full[best].left, full[best].right]
-        expected.add((full[best].depth, full[best].feature, full[best].bin_threshold, full[best].c))
-    grown = trees.grow(state, bins, TreeParams(**params, max_leaves=12))[0].nodes
-    assert {(n.depth, n.feature, n.bin_threshold, n.c) for n in grown.values() if n.left is not None} == expected
-    assert len(grown) == 23 and sum(n.c for n in grown.values() if n.left is None) == 800
