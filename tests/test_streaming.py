@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from rareclass.plans.evaluation import models
 from rareclass.sources import tables
+from rareclass.streaming.ingestion import file_lines
 from rareclass.streaming.scoring import start_scoring
 
 
@@ -18,3 +19,8 @@ def test_late_and_repeated_files_are_scored_once(spark, small_dir, tmp_path):
         query.stop()
     got = [r["ticket_id"] for r in spark.read.parquet(f"{tmp_path}/scored").collect()]
     assert sorted(got) == sorted(r["ticket_id"] for r in sales.collect())
+
+
+def test_files_of_one_partitioned_write_keep_their_names(spark):
+    files = spark.createDataFrame([("h\nx", "file:/land/1/file_name=a.csv/part-0.txt"), ("h", "file:/land/1/b.csv/part-0.txt")], "value string, path string")
+    assert sorted(map(tuple, file_lines(files, -2).collect())) == [("a.csv", 0, "h"), ("a.csv", 1, "x"), ("b.csv", 0, "h")]
