@@ -123,3 +123,15 @@ def test_csv_reader_nulls_tokens(spark, tmp_path):
 
     rows = read_dataset(spark, str(p), StructType.fromDDL(schema)).orderBy("ticket_id").collect()
     assert [(r["prix"], r["origine"]) for r in rows] == [(None, "AB"), (3.0, None), (None, "CD")]
+
+
+def test_rows_hold_the_draws_of_the_row_subsample(spark):
+    from rareclass.operators import sampling
+
+    df = spark.range(90).withColumnRenamed("id", "ticket_id")
+    counted = {(r["tree"], r["ticket_id"]): r["weight"] for r in sampling.row_subsample(df, n_trees=4).collect()}
+    held = {}
+    for r in sampling.trees_by_row(df, n_trees=4).collect():
+        for t in r["trees"]:
+            held[(t, r["ticket_id"])] = held.get((t, r["ticket_id"]), 0) + 1
+    assert held == counted and sum(held.values()) == 4 * 45
