@@ -15,7 +15,7 @@ from rareclass.operators.binning import bin_columns, fit_bins
 from rareclass.operators.drift import feature_drift
 from rareclass.operators.history import account_history
 from rareclass.operators.ordering import running_totals
-from rareclass.operators.trees import TreeParams, grow, to_model
+from rareclass.operators.trees import TreeParams, grow_drawn, to_model
 from rareclass.session import cut_lineage
 from rareclass.sources import tables
 
@@ -128,14 +128,15 @@ def monthly_backtest(spark: SparkSession, data_dir: str, ratio: float = 0.4, max
         return report.select(first_day.alias("month"), *report.columns[1:], *[F.lit(None).cast("double").alias(c) for c in (*RATES, "auc")])
 
     bins = fit_bins(rows, FEATURES, codes=sizes)
-    binned = bin_columns(rows, bins).select(KEY, LABEL, "_known", "_x")
-    train = binned.withColumn("month", F.explode(F.filter(F.array(*[F.lit(m) for m in fitted]), lambda m: m > F.col("_known"))))
+    later = F.filter(F.array(*[F.lit(m) for m in fitted]), lambda m: m > F.col("_known"))
+    binned = bin_columns(rows, bins).select(KEY, LABEL, "_x", later.alias("_months")).where(F.size("_months") > 0)
     draws = {m: (n_train[m][1], max(0, math.ceil(Fraction(str(ratio)) * n_train[m][0]) - n_train[m][1])) for m in fitted}
-    copies = _extra_copies(train.where(F.col(LABEL) == 1), draws, seed)
-    weight = (1 + F.coalesce("extra", F.lit(0))).cast("double")
-    state = train.join(copies, ["month", KEY], "left").select(
-        F.col("month").alias("_t"), "_x", weight.alias("c"), (weight * F.col(LABEL)).alias("s1"), F.lit(0.0).alias("s2"), weight.alias("k"))
-    trees = grow(state, bins, TreeParams(max_depth=max_depth, seed=seed), fitted)
+    copies = _extra_copies(binned.where(F.col(LABEL) == 1).select(KEY, F.explode("_months").alias("month")), draws, seed)
+    copies = copies.groupBy(KEY, "month").agg(F.sum(F.col("extra") + 1).alias("weight")).groupBy(KEY).agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "weight"))).alias("_weights"))
+    month_draws = F.transform("_months", lambda m: F.struct((m - fitted[0]).alias("draw"), F.coalesce(F.try_element_at("_weights", m), F.lit(1)).alias("weight")))
+    rows_by_month = binned.join(copies, KEY, "left").select("_x", F.col(LABEL).alias("_y"), month_draws.alias("_draws"))
+    trees = grow_drawn(rows_by_month, bins, TreeParams(max_depth=max_depth, seed=seed), fitted, draw_of=lambda m: m - fitted[0])
     models = [to_model(f"m{m}", "tree", {0: trees[m]}, bins) for m in fitted]
 
     known = {c: F.when(F.get("_first", F.lit(i)) < F.col("_sold"), F.col(c)).otherwise(F.lit(sizes[c])).cast("int") for i, c in enumerate(CATEGORICAL)}
