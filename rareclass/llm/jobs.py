@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rareclass.llm import (byte_pairs, decontamination, language_evidence, lexical_search, main_text, near_duplicates, quality_ranking, quality_rules,
                            secret_scan, source_mixing, toxicity, url_rules, whitening)
-from rareclass.session import run_dir
+from rareclass.session import cut_lineage, run_dir
 
 #: Score from which a text counts as toxic.
 TOXIC = 0.7
@@ -62,8 +62,9 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learnt from labelled ones."""
     held_out = _share(4, 2)
-    ranking = quality_ranking.fit_ranking(*_texts_and_labels(spark, data_dir, held_out))
-    scored = quality_ranking.score_quality(_table(spark, data_dir, "documents").select("doc_id", "text"), ranking)
+    docs, labels = _texts_and_labels(spark, data_dir, held_out)
+    measured = cut_lineage(quality_ranking.measure_texts(docs).drop("text"))
+    scored = quality_ranking.score_quality(measured, quality_ranking.fit_ranking(measured, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= quality_ranking.ACCEPT).cast("int").alias("predicted"))
 
@@ -74,7 +75,7 @@ def judge_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "addresses")
     extract_pages(spark, data_dir).where("text != ''").write.parquet(f"{work}/texts")
     texts = spark.read.parquet(f"{work}/texts")
-    ranking = quality_ranking.fit_ranking(*_texts_and_labels(spark, data_dir, F.lit(False)))
+    ranking = quality_ranking.fit_ranking(*_texts_and_labels(spark, data_dir, F.lit(False)), max_rows=20_000)
     model = toxicity.fit_toxicity(*_texts_and_labels(spark, data_dir, F.lit(False)))
     poor = (F.col("score") < quality_ranking.ACCEPT) & F.lit(any(ranking.weights))
     toxic = toxicity.score_toxicity(texts.withColumnRenamed("page_id", "doc_id"), model).where(F.col("score") >= TOXIC)

@@ -20,10 +20,14 @@ from pyspark.sql import functions as F
 
 from rareclass.llm.labelled import draw_labelled
 from rareclass.llm.text_metrics import COUNTS, with_text_metrics
+from rareclass.operators.ordering import cut_values, monotone_bucket
 
 #: Score at which a document counts as good.
 ACCEPT = 0.7
 
+#: The column that :func:`measure_texts` adds.
+MEASURES = "_measures"
+
 
 class Ranking(NamedTuple):
     """Weights of the measures, the score that separates good from bad, and
@@ -45,17 +49,35 @@ def measures() -> list[Column]:
     ]
 
 
-def fit_ranking(docs: DataFrame, labels: DataFrame | None = None, label: str = "quality", max_rows: int = 20_000, rivals: int = 20,
+def measure_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with the measures of their ``text`` as the column ``MEASURES``.
+
+    Documents measured once can be learnt from and scored without their texts."""
+    return with_text_metrics(docs, distinct=True).withColumn(MEASURES, F.array(*measures())).drop(COUNTS)
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    return docs if MEASURES in docs.columns else measure_texts(docs)
+
+
+def fit_ranking(docs: DataFrame, labels: DataFrame | None = None, label: str = "quality", max_rows: int | None = None, rivals: int = 20,
                 seed: int = 7) -> Ranking:
     """Learns a :class:`Ranking` from the texts of ``docs`` and the 0/1 ``label`` that
     ``labels`` (by default ``docs`` itself) gives for their ``doc_id``.
 
-    At most ``max_rows`` labelled documents of each class take part, chosen by
-    a hash of the id; every bad one meets ``rivals`` good ones.  The share of bad
-    ones is that of all labels.  With only one class there is no preference to
-    learn, and every document gets score 0.5."""
-    sample = draw_labelled(docs, docs if labels is None else labels, label, max_rows, seed)
-    rows = with_text_metrics(sample.rows, distinct=True).select(F.col("y").alias("good"), "draw", F.array(*measures()).alias("x")).persist()
+    All labelled documents take part, or with ``max_rows`` at most so many of each
+    class, chosen by a hash of the id; every bad one meets ``rivals`` good ones.
+    The share of bad ones is that of all labels.  With only one class there is no
+    preference to learn, and every document gets score 0.5."""
+    labels = docs if labels is None else labels
+    if max_rows is None:
+        known = labels.where(F.col(label).isin(0, 1)).select(
+            "doc_id", F.col(label).cast("int").alias("y"), F.xxhash64("doc_id", F.lit(seed)).alias("draw")).distinct()
+        rows, counts = _measured(docs).select("doc_id", MEASURES).join(known, "doc_id"), None
+    else:
+        rows, counts = draw_labelled(docs, labels, label, max_rows, seed)
+        rows = measure_texts(rows)
+    rows = rows.select(F.col("y").alias("good"), "draw", F.col(MEASURES).alias("x")).persist()
     try:
         n = {r["good"]: r["n"] for r in rows.groupBy("good").agg(F.count("*").alias("n")).collect()}
         if len(n) < 2:
@@ -70,18 +92,29 @@ def fit_ranking(docs: DataFrame, labels: DataFrame | None = None, label: str = "
                              F.col("side").cast("double").alias("label"))
         model = LogisticRegression(fitIntercept=False, regParam=1e-3, standardization=False, maxIter=50).fit(pairs)
         weights = [float(w) for w in model.coefficients]
-        score = _weighted(F.col("x"), weights)
-        bad_scores, good_scores = (rows.where(F.col("good") == k).select(F.percentile(score, [0.1, 0.5, 0.9])).first()[0] for k in (0, 1))
-        # A sampled document stands for as many as its class has per sampled one.
-        stands_for = F.when(F.col("good") == 1, max(1, round(1000 * sample.counts[1] / n[1]))).otherwise(max(1, round(1000 * sample.counts[0] / n[0])))
-        share_bad = sample.counts[0] / (sample.counts[0] + sample.counts[1])
-        cut = rows.select(F.percentile(score, share_bad, stands_for)).first()[0]
-        spread = max(1e-6, (good_scores[1] - bad_scores[1]) / 8)
-        return Ranking(weights, float(cut), float(spread))
+        scores = rows.select("good", _weighted(F.col("x"), weights).alias("score"))
+        bad_middle, good_middle = (_quantile(scores.where(F.col("good") == k), n[k], 0.5) for k in (0, 1))
+        if counts is None:
+            cut = _quantile(scores, n[0] + n[1], n[0] / (n[0] + n[1]))
+        else:
+            # A sampled document stands for as many as its class has per sampled one.
+            stands_for = F.when(F.col("good") == 1, max(1, round(1000 * counts[1] / n[1]))).otherwise(max(1, round(1000 * counts[0] / n[0])))
+            cut = scores.select(F.percentile("score", counts[0] / (counts[0] + counts[1]), stands_for)).first()[0]
+        return Ranking(weights, float(cut), max(1e-6, (good_middle - bad_middle) / 8))
     finally:
         rows.unpersist()
 
 
+def _quantile(scores: DataFrame, n: int, share: float) -> float:
+    """The exact ``share`` quantile of the ``n`` scores, between two neighbours in
+    proportion.  Only scores near it are sorted."""
+    at = share * (n - 1)
+    low = math.floor(at)
+    below, above = (row[0] for row in cut_values(scores, [F.col("score")], monotone_bucket(F.col("score"), 4096),
+                                                 {None: [low + 1, min(low + 2, n)]})[None])
+    return below + (at - low) * (above - below)
+
+
 def _weighted(x: Column, weights: list[float]) -> Column:
     return sum((F.get(x, F.lit(i)) * F.lit(w) for i, w in enumerate(weights)), F.lit(0.0))
 
@@ -89,7 +122,6 @@ def _weighted(x: Column, weights: list[float]) -> Column:
 def score_quality(docs: DataFrame, ranking: Ranking) -> DataFrame:
     """``docs`` with ``score`` (0 to 1; ``ACCEPT`` at the learnt cut).  A null
     text scores as an empty one."""
-    raw = _weighted(F.array(*measures()), ranking.weights)
-    level = (raw - F.lit(ranking.cut)) / F.lit(ranking.spread)
+    level = (_weighted(F.col(MEASURES), ranking.weights) - F.lit(ranking.cut)) / F.lit(ranking.spread)
     shift = math.log(ACCEPT / (1 - ACCEPT)) if any(ranking.weights) else 0.0
-    return with_text_metrics(docs, distinct=True).withColumn("score", 1 / (1 + F.exp(-(level + F.lit(shift))))).drop(COUNTS)
+    return _measured(docs).withColumn("score", 1 / (1 + F.exp(-(level + F.lit(shift))))).drop(MEASURES)
