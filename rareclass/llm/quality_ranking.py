@@ -73,7 +73,8 @@ def fit_ranking(docs: DataFrame, labels: DataFrame | None = None, label: str = "
     if max_rows is None:
         known = labels.where(F.col(label).isin(0, 1)).select(
             "doc_id", F.col(label).cast("int").alias("y"), F.xxhash64("doc_id", F.lit(seed)).alias("draw")).distinct()
-        rows, counts = _measured(docs).select("doc_id", MEASURES).join(known, "doc_id"), None
+        rows = _measured(docs).select("doc_id", MEASURES).join(known, "doc_id")
+        counts = {r["y"]: r["count"] for r in known.groupBy("y").count().collect()}
     else:
         rows, counts = draw_labelled(docs, labels, label, max_rows, seed)
         rows = measure_texts(rows)
@@ -94,12 +95,13 @@ def fit_ranking(docs: DataFrame, labels: DataFrame | None = None, label: str = "
         weights = [float(w) for w in model.coefficients]
         scores = rows.select("good", _weighted(F.col("x"), weights).alias("score"))
         bad_middle, good_middle = (_quantile(scores.where(F.col("good") == k), n[k], 0.5) for k in (0, 1))
-        if counts is None:
-            cut = _quantile(scores, n[0] + n[1], n[0] / (n[0] + n[1]))
+        share_bad = counts[0] / (counts[0] + counts[1])
+        if max_rows is None:
+            cut = _quantile(scores, n[0] + n[1], share_bad)
         else:
             # A sampled document stands for as many as its class has per sampled one.
             stands_for = F.when(F.col("good") == 1, max(1, round(1000 * counts[1] / n[1]))).otherwise(max(1, round(1000 * counts[0] / n[0])))
-            cut = scores.select(F.percentile("score", counts[0] / (counts[0] + counts[1]), stands_for)).first()[0]
+            cut = scores.select(F.percentile("score", share_bad, stands_for)).first()[0]
         return Ranking(weights, float(cut), max(1e-6, (good_middle - bad_middle) / 8))
     finally:
         rows.unpersist()
