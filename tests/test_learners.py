@@ -12,7 +12,7 @@ from rareclass.operators.importance import pruning_path
 from rareclass.operators.metrics import roc_auc
 from rareclass.operators.trees import TreeParams
 from rareclass.sources.csv import read_dataset
-from rareclass.sources.models import Node
+from rareclass.sources.models import Node, TreeModel
 
 
 def _planted(spark, n=600, seed=1):
@@ -135,3 +135,15 @@ def test_rows_hold_the_draws_of_the_row_subsample(spark):
         for t in r["trees"]:
             held[(t, r["ticket_id"])] = held.get((t, r["ticket_id"]), 0) + 1
     assert held == counted and sum(held.values()) == 4 * 45
+
+
+def test_splits_that_name_many_categories_are_scored_in_batches(spark):
+    left = [str(i) for i in range(0, 10000, 2)]
+    nodes = {0: Node(0, 1, 2, "a", None, left, True, None), 1: Node(1, None, None, None, None, None, False, 0.25),
+             2: Node(2, None, None, None, None, None, False, 0.75)}
+    model = TreeModel("wide", "tree", {0: nodes})
+    df = spark.createDataFrame([(1, 4), (2, 5), (3, None), (4, 9998), (5, 10000)], "ticket_id long, a int").repartition(1)
+    scored = scoring.with_scores(df, [model], ["ticket_id"])
+    assert "MapInPandas" in scored._jdf.queryExecution().toString()
+    plain = df.select("ticket_id", scoring.score_expression(model).alias("score_wide"))
+    assert sorted(scored.collect()) == sorted(plain.collect()) == [(1, 0.25), (2, 0.75), (3, 0.25), (4, 0.25), (5, 0.75)]
